@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.functions.once import with_columns_once
 from waybill.functions.text import clean_items, clean_text, printable
 
 # Carrier names recognised in payloads, in the order they are tried.
@@ -87,7 +88,7 @@ def with_shipment_fields(
     """
     p = "_wb_p"
     r = "_wb_r"
-    staged = df.withColumn(p, printable(F.col(text_col)))
+    staged = with_columns_once(df, {p: printable(F.col(text_col))})
     staged = staged.withColumns(
         {
             r: F.rtrim(F.col(p)),

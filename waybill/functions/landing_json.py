@@ -32,27 +32,25 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"^\s*$")
 
 
-def _field(obj: str, name: str) -> Column:
-    return F.expr(f"variant_get({obj}, '$.{name}')")
-
-
 def _json_type(obj: str, name: str) -> Column:
     """SQL name of the field's JSON type; VOID for JSON null, NULL when absent."""
     return F.expr(f"schema_of_variant(variant_get({obj}, '$.{name}'))")
 
 
-def landing_line_columns(line: Column, prefix: str = "_wb_") -> dict:
-    """Column name -> expression for the staged parse of a line.
+def landing_line_columns(line: Column, prefix: str = "_wb_") -> list:
+    """Stages of helper columns for the parse of a line, each a name -> expression dict.
 
-    Returns the helper columns in dependency order; ``landing_fields`` and
+    A stage may read the columns of earlier stages; ``landing_fields`` and
     ``rejection_reason`` read them by name.
     """
     w1, w2, obj = prefix + "w1", prefix + "w2", prefix + "obj"
-    return {
-        w1: F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))),
-        w2: F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))),
-        obj: F.expr(f"variant_get({w1}, '$[0]')"),
-    }
+    return [
+        {
+            w1: F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))),
+            w2: F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))),
+        },
+        {obj: F.expr(f"variant_get({w1}, '$[0]')")},
+    ]
 
 
 def one_object(prefix: str = "_wb_") -> Column:

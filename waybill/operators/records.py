@@ -93,3 +93,47 @@ def dedup_by_offset(records: DataFrame) -> DataFrame:
         .drop("_wb_rn")
         .select(*RECORD_COLUMNS)
     )
+
+
+def landing_file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per listed file: committed?, data file?, size, and how its lines fare.
+
+    Lines are judged whether or not the file is committed. One aggregate over
+    the lines, joined to the listing (one row per file).
+    """
+    from waybill.sources.landing import DATA_FILE_PATTERN, validate_lines
+
+    judged = validate_lines(lines, keep_blank=True).groupBy("part_file").agg(
+        F.count_if("blank").alias("blank_lines"),
+        F.count_if(F.col("accepted")).alias("accepted_lines"),
+        F.count_if(~F.col("accepted")).alias("rejected_lines"),
+    )
+    out = files.select("part_file", "batch_id", "size_bytes").join(judged, "part_file", "left")
+    zero = F.lit(0).cast("bigint")
+    b = F.coalesce(F.col("blank_lines").cast("bigint"), zero)
+    a = F.coalesce(F.col("accepted_lines").cast("bigint"), zero)
+    r = F.coalesce(F.col("rejected_lines").cast("bigint"), zero)
+    return out.select(
+        "part_file",
+        F.col("batch_id").isNotNull().alias("committed"),
+        F.col("part_file").rlike(DATA_FILE_PATTERN).alias("data_file"),
+        "size_bytes",
+        (b + a + r).alias("lines"),
+        b.alias("blank_lines"),
+        a.alias("accepted_lines"),
+        r.alias("rejected_lines"),
+    )
+
+
+def duplicate_offsets(landing: DataFrame) -> DataFrame:
+    """Message keys landed on more than one accepted line: copies, payloads, landing times."""
+    return (
+        landing.groupBy("topic", "partition", "offset")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("copies"),
+            F.countDistinct("message_value").cast("bigint").alias("distinct_payloads"),
+            F.min("ingested_at").alias("first_ingested_at"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        )
+        .filter(F.col("copies") > 1)
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions import landing_json as lj
+from waybill.functions.once import with_columns_once
 from waybill.schemas import LANDING, LANDING_COLUMNS
 
 DATA_FILE_PATTERN = r"^part-.*\.json$"
@@ -70,14 +71,19 @@ def committed_data_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     return lines.join(committed, "part_file", "left_semi").select(*LINE_COLUMNS)
 
 
-def validate_lines(lines: DataFrame) -> DataFrame:
+def validate_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     """Judge every non-blank line: adds parsed_ok, the eight typed fields, accepted, reason.
 
-    Blank lines (empty or white space only) are dropped here: they count
-    nowhere. ``parsed_ok`` means one JSON object whose present fields have
+    Blank lines (empty or white space only) count nowhere and are dropped,
+    unless ``keep_blank``: then they stay with ``blank`` true and NULL
+    verdicts. ``parsed_ok`` means one JSON object whose present fields have
     their landing types; ``accepted`` additionally needs the required fields.
     """
-    staged = lines.filter(~lj.is_blank(F.col("line"))).withColumns(lj.landing_line_columns(F.col("line")))
+    blank = lj.is_blank(F.col("line"))
+    staged = lines.withColumn("blank", blank) if keep_blank else lines.filter(~blank)
+    line = F.when(~F.col("blank"), F.col("line")) if keep_blank else F.col("line")
+    for stage in lj.landing_line_columns(line):
+        staged = with_columns_once(staged, stage)
     staged = staged.withColumn("parsed_ok", lj.one_object() & lj.types_fit())
     fields = {
         name: F.when(F.col("parsed_ok"), expr) for name, expr in lj.landing_fields().items()
@@ -85,6 +91,10 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     staged = staged.withColumns(fields)
     staged = staged.withColumn("reason", lj.rejection_reason(F.col("parsed_ok")))
     staged = staged.withColumn("accepted", F.col("reason").isNull())
+    if keep_blank:
+        staged = staged.withColumns(
+            {c: F.when(~F.col("blank"), F.col(c)) for c in ["parsed_ok", "reason", "accepted"]}
+        )
     return staged.drop("_wb_w1", "_wb_w2", "_wb_obj")
 
 
