@@ -134,3 +134,34 @@ def payload_byte_audit(envelopes: DataFrame) -> DataFrame:
         .cast("int")
         .alias("nul_count"),
     )
+
+
+# DuckDB statements of the same results, over the log registered as ``envelopes``.
+OFFSET_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM envelopes),
+n AS (
+  SELECT topic, "partition", "offset",
+         lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+  FROM d)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt - "offset" > 1
+"""
+
+PARTITION_OFFSET_RANGES_SQL = """
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+       count(DISTINCT "offset") AS records, min("timestamp") AS first_timestamp,
+       max("timestamp") AS last_timestamp, max("offset") + 1 AS next_offset
+FROM envelopes GROUP BY topic, "partition"
+"""
+
+OUT_OF_ORDER_MESSAGES_SQL = """
+WITH d AS (SELECT topic, "partition", "offset", min("timestamp") AS ts FROM envelopes GROUP BY ALL),
+s AS (
+  SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM d)
+SELECT topic, "partition", count(*) AS records,
+       count(*) FILTER (WHERE ts < prev_max) AS out_of_order,
+       max(CASE WHEN ts < prev_max THEN (epoch_us(prev_max) - epoch_us(ts)) / 1e6 END) AS max_lateness_seconds
+FROM s GROUP BY topic, "partition"
+"""

@@ -53,3 +53,25 @@ def latest_events_by_time(table: DataFrame, n: int = 20) -> DataFrame:
         "tracking_id",
         "shipment_status",
     )
+
+
+# DuckDB statements of the same results, over the table registered as ``shipment_events``.
+LATEST_EVENTS_SQL = """
+SELECT * FROM shipment_events ORDER BY kafka_offset DESC, topic, partition_id LIMIT 20
+"""
+
+LATEST_EVENTS_PER_PARTITION_SQL = """
+SELECT topic, partition_id, kafka_offset, rank, kafka_timestamp, tracking_id, shipment_status
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, partition_id ORDER BY kafka_offset DESC) AS rank
+  FROM shipment_events)
+WHERE rank <= 5
+"""
+
+LATEST_EVENTS_BY_TIME_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY kafka_timestamp DESC NULLS LAST, kafka_offset DESC, topic, partition_id) AS rank,
+         topic, partition_id, kafka_offset, kafka_timestamp, tracking_id, shipment_status
+  FROM shipment_events)
+WHERE rank <= 20
+"""

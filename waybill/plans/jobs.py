@@ -24,6 +24,12 @@ from waybill.sources.table import ensure_parquet_table
 REPLAY_INGEST_CLOCK = "2026-04-01T00:00:00Z"
 REPLAY_LOAD_CLOCK = "2026-04-02T00:00:00Z"
 
+# DuckDB statements of fixed-clock results, over the tables registered under their names.
+STAMP_INGESTED_AT_SQL = """
+SELECT topic, "partition", "offset", TIMESTAMPTZ '2026-04-01 00:00:00+00' AS ingested_at FROM envelopes
+"""
+ENSURE_TARGET_TABLE_SQL = "SELECT * FROM shipment_events"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -22,26 +22,36 @@ DATA_FILE_PATTERN = r"^part-.*\.json$"
 LINE_COLUMNS = ["part_file", "line_no", "line"]
 
 
-def read_landing_lines(spark: SparkSession, folder: str, include_uncommitted: bool = False) -> DataFrame:
+def read_landing_lines(spark: SparkSession, folder, include_uncommitted: bool = False) -> DataFrame:
     """Every line of the folder's data files: (part_file, line_no, line).
 
-    ``line_no`` is the 1-based line number within the file. It is exact even
-    when a large file is split across tasks: each split's lines are counted
-    in a small aggregate, and a split's first line number is the sum over the
-    file's earlier splits. No line is shuffled to one task per file.
+    ``folder`` may be one landing folder or a list of them (a landing area
+    written by several streams, each with its own commit log). ``line_no`` is
+    the 1-based line number within the file (see ``number_lines``).
     """
-    path = folder.rstrip("/") + "/part-*.json" if include_uncommitted else folder
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .text(path)
-        .select(
-            F.col("_metadata.file_name").alias("part_file"),
-            F.col("_metadata.file_block_start").alias("_wb_block"),
-            F.monotonically_increasing_id().alias("_wb_row"),
-            F.col("value").alias("line"),
-        )
-        .filter(F.col("part_file").rlike(DATA_FILE_PATTERN))
-    )
+    folders = [f for f in ([folder] if isinstance(folder, str) else folder) if _has_files(spark, f, include_uncommitted)]
+    paths = [f.rstrip("/") + "/part-*.json" if include_uncommitted else f for f in folders]
+    out = spark.createDataFrame([], "part_file string, line_no int, line string")
+    for path in paths:
+        out = out.unionByName(number_lines(spark.read.option("lineSep", "\n").text(path)))
+    return out
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Lines of a text scan (``value`` plus the hidden ``_metadata``) with file and line number.
+
+    Line numbers are exact even when a large file is split across tasks:
+    each split's lines are counted in a small aggregate, and a split's first
+    line number is the sum over the file's earlier splits. Rows of a split
+    arrive in file order within one task, so no line is shuffled to a task
+    per file.
+    """
+    raw = text.select(
+        F.col("_metadata.file_name").alias("part_file"),
+        F.col("_metadata.file_block_start").alias("_wb_block"),
+        F.monotonically_increasing_id().alias("_wb_row"),
+        F.col("value").alias("line"),
+    ).filter(F.col("part_file").rlike(DATA_FILE_PATTERN))
     splits = raw.groupBy("part_file", "_wb_block").agg(
         F.min("_wb_row").alias("_wb_first"), F.count(F.lit(1)).alias("_wb_n")
     )
@@ -108,15 +118,13 @@ def accepted_rows(validated: DataFrame) -> DataFrame:
     return validated.filter("accepted").select(*LANDING_COLUMNS)
 
 
-def scan_landing(spark: SparkSession, folder: str, include_uncommitted: bool = False) -> DataFrame:
+def scan_landing(spark: SparkSession, folder, include_uncommitted: bool = False) -> DataFrame:
     """Landing rows of the folder's committed files, with the fixed landing schema.
 
     Empty files and blank lines give no rows; lines that are not one JSON
     object of the landing types are left out; missing fields are NULL.
     A folder with no committed file gives zero rows.
     """
-    if not _has_files(spark, folder, include_uncommitted):
-        return empty_landing(spark)
     return landing_rows(validate_lines(read_landing_lines(spark, folder, include_uncommitted)))
 
 
