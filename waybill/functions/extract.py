@@ -81,10 +81,13 @@ def with_shipment_fields(
     text_col: str,
     rules: ExtractionRules = DEFAULT_RULES,
     keep_printable: bool = False,
+    item_span_col: str = None,
 ) -> DataFrame:
     """Add the six shipment fields extracted from the decoded payload ``text_col``.
 
-    Every row is kept; a payload that matches nothing gets six NULLs.
+    Every row is kept; a payload that matches nothing gets six NULLs. With
+    ``item_span_col``, the uncleaned item span (printable form, separators
+    kept) is added under that name too.
     """
     p = "_wb_p"
     r = "_wb_r"
@@ -138,6 +141,14 @@ def with_shipment_fields(
             ),
         }
     )
+    if item_span_col:
+        staged = staged.withColumn(
+            item_span_col,
+            F.when(
+                F.col("carrier").isNotNull() & status.isNotNull(),
+                _span(F.col(p), F.col("_wb_c_end"), F.col("_wb_i_end")),
+            ),
+        )
     helpers = [r, "_wb_t_pos", "_wb_c_pos", "_wb_t_end", "_wb_c_end", "_wb_i_end"]
     if not keep_printable:
         helpers.append(p)

@@ -39,23 +39,24 @@ def _sorted_parts(df, group_cols, order_cols, num_partitions, distinct):
     return parted.withColumn("_wb_part", F.spark_partition_id()), key
 
 
-def _same_group(pa, pc, prev_cols, cur_cols, m):
-    same = None
-    for prev, cur in zip(prev_cols, cur_cols):
-        eq = pc.fill_null(pc.equal(prev, cur), False)
-        both_null = pc.and_(pc.is_null(prev), pc.is_null(cur))
-        eq = pc.or_(eq, both_null)
-        same = eq if same is None else pc.and_(same, eq)
-    if same is None:
-        same = pa.array([True] * m)
-    return same
-
-
 def _previous_rows_fn(group_cols, value_cols):
+    # Everything the Arrow pass needs is defined inside it, so Spark ships it
+    # to the executors by value and they need no import of this package.
     def run(batches):
         import pyarrow as pa
         import pyarrow.compute as pc
 
+        def _same_group(pa, pc, prev_cols, cur_cols, m):
+            same = None
+            for prev, cur in zip(prev_cols, cur_cols):
+                eq = pc.fill_null(pc.equal(prev, cur), False)
+                both_null = pc.and_(pc.is_null(prev), pc.is_null(cur))
+                eq = pc.or_(eq, both_null)
+                same = eq if same is None else pc.and_(same, eq)
+            if same is None:
+                same = pa.array([True] * m)
+            return same
+
         carry = None
         for batch in batches:
             m = batch.num_rows
@@ -143,6 +144,17 @@ def _running_max_fn(group_cols, value_col):
         import pyarrow as pa
         import pyarrow.compute as pc
 
+        def _same_group(pa, pc, prev_cols, cur_cols, m):
+            same = None
+            for prev, cur in zip(prev_cols, cur_cols):
+                eq = pc.fill_null(pc.equal(prev, cur), False)
+                both_null = pc.and_(pc.is_null(prev), pc.is_null(cur))
+                eq = pc.or_(eq, both_null)
+                same = eq if same is None else pc.and_(same, eq)
+            if same is None:
+                same = pa.array([True] * m)
+            return same
+
         carry = None  # last row's group columns, as length-1 arrays
         carry_max = None  # running max of that group so far
         for batch in batches:

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from waybill.functions.codec import encode_keyed_json as _encode_keyed_json
 from waybill.operators import envelope as env
-from waybill.operators import log_stats, reads, records, shipments
+from waybill.operators import log_stats, payloads, reads, records, shipments
 from waybill.operators import merge as mg
+from waybill.operators.balance import spread
 from waybill.plans import load as ld
+from waybill.schemas import KEY, LOG_KEY
 from waybill.sources import landing as lnd
 from waybill.sources.table import ensure_parquet_table
 
@@ -40,14 +42,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def envelopes(spark, tables_dir) -> DataFrame:
-    return read_table(spark, tables_dir, "envelopes")
+    return spread(read_table(spark, tables_dir, "envelopes"), LOG_KEY)
+
+
+def landing_lines(spark, tables_dir) -> DataFrame:
+    return spread(read_table(spark, tables_dir, "landing_lines"), ["part_file", "line_no"])
 
 
 def committed_lines(spark, tables_dir) -> DataFrame:
     """Lines of committed data files, from the folder's listing and lines tables."""
     files = read_table(spark, tables_dir, "landing_files")
-    lines = read_table(spark, tables_dir, "landing_lines")
-    return lnd.committed_data_lines(files, lines)
+    return lnd.committed_data_lines(files, landing_lines(spark, tables_dir))
 
 
 def validated_lines(spark, tables_dir) -> DataFrame:
@@ -64,6 +69,10 @@ def stored_table(spark, tables_dir) -> DataFrame:
     return read_table(spark, tables_dir, "shipment_events")
 
 
+def stored_for_reparse(spark, tables_dir) -> DataFrame:
+    return spread(stored_table(spark, tables_dir), KEY)
+
+
 # -- payload text and extraction ------------------------------------------------
 
 def normalize_payloads(spark, tables_dir):
@@ -153,8 +162,7 @@ def load_summary(spark, tables_dir):
 
 def landing_file_audit(spark, tables_dir):
     files = read_table(spark, tables_dir, "landing_files")
-    lines = read_table(spark, tables_dir, "landing_lines")
-    return records.landing_file_audit(files, lines)
+    return records.landing_file_audit(files, landing_lines(spark, tables_dir))
 
 
 def duplicate_offsets(spark, tables_dir):
@@ -189,7 +197,7 @@ def ensure_target_table(spark, tables_dir):
 
 
 def reparse_backfill(spark, tables_dir):
-    return ld.reparse_backfill(stored_table(spark, tables_dir))
+    return ld.reparse_backfill(stored_for_reparse(spark, tables_dir))
 
 
 # -- reads of the stored table ------------------------------------------------------
@@ -278,6 +286,16 @@ def field_fill_counts(spark, tables_dir):
     return shipments.field_fill_counts(envelopes(spark, tables_dir))
 
 
+# -- payloads by record schema -------------------------------------------------------
+
+def avro_payload_decode(spark, tables_dir):
+    return payloads.avro_payload_decode(envelopes(spark, tables_dir))
+
+
+def item_child_rows(spark, tables_dir):
+    return payloads.item_child_rows(envelopes(spark, tables_dir))
+
+
 # -- outbound events ---------------------------------------------------------------------
 
 def encode_keyed_json(spark, tables_dir):
