@@ -97,9 +97,13 @@ def extract_field(envelopes: DataFrame, name: str, rules: ExtractionRules = DEFA
 def distinct_records(envelopes: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): replayed copies are identical, keep one.
 
-    Shuffles on the full log key, so even a hot topic partition spreads evenly.
+    Copies agree on every column, so ``distinct()`` over the selected columns
+    is the same as keeping one row per log key; it runs as a hash aggregate
+    (no sort), and a partitioning on the log key already satisfies it.
+    Otherwise it shuffles on the row's hash, so even a hot topic partition
+    spreads evenly.
     """
-    return envelopes.dropDuplicates(LOG_KEY)
+    return envelopes.distinct()
 
 
 def parsed_records(envelopes: DataFrame, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:

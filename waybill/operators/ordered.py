@@ -32,9 +32,10 @@ def _sorted_parts(df, group_cols, order_cols, num_partitions, distinct):
     key = list(group_cols) + list(order_cols)
     parted = df.repartitionByRange(_partitions(df, num_partitions), *[F.col(c) for c in key])
     if distinct:
-        # Copies of one record share the whole key, so they meet in one range
-        # partition; dropping them here needs no further shuffle.
-        parted = parted.dropDuplicates(key)
+        # Copies of one record are equal on every column and share the whole
+        # key, so they meet in one range partition; dropping them here is a
+        # hash aggregate that needs no further shuffle.
+        parted = parted.distinct()
     parted = parted.sortWithinPartitions(*key)
     return parted.withColumn("_wb_part", F.spark_partition_id()), key
 
