@@ -165,3 +165,19 @@ SELECT topic, "partition", count(*) AS records,
        max(CASE WHEN ts < prev_max THEN (epoch_us(prev_max) - epoch_us(ts)) / 1e6 END) AS max_lateness_seconds
 FROM s GROUP BY topic, "partition"
 """
+
+
+def partition_skew(envelopes: DataFrame, hot_factor: float = 2.0) -> DataFrame:
+    """Records per topic partition against a fair share of its topic; hot partitions flagged.
+
+    share = the partition's distinct records / the topic's; hot when the
+    share exceeds ``hot_factor`` times 1 / (number of partitions of the topic).
+    The window runs over one row per topic partition.
+    """
+    counts = envelopes.groupBy(*PARTITION).agg(F.countDistinct("offset").cast("bigint").alias("records"))
+    topic = Window.partitionBy("topic")
+    share = F.col("records") / F.sum("records").over(topic)
+    fair = F.lit(1.0) / F.count(F.lit(1)).over(topic)
+    return counts.select(
+        *PARTITION, "records", share.alias("share"), (share > F.lit(hot_factor) * fair).alias("hot")
+    )

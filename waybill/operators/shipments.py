@@ -176,3 +176,58 @@ def field_fill_counts(envelopes: DataFrame, rules: ExtractionRules = DEFAULT_RUL
     )
     pairs = ", ".join(f"'{f}', {f}" for f in SHIPMENT_FIELDS)
     return counts.selectExpr(f"stack({len(SHIPMENT_FIELDS)}, {pairs}) as (field, filled)", "records")
+
+
+def carrier_delivery_times(envelopes: DataFrame, rules: ExtractionRules = DEFAULT_RULES, accuracy: int = 10000) -> DataFrame:
+    """Per carrier: delivered shipments and their shipped-to-delivered time.
+
+    A shipment's carrier is the one on the Delivered record that ends its
+    delivery (the first Delivered record not before the first Shipped one).
+    mean_seconds is exact; p50_seconds and p90_seconds come from
+    ``percentile_approx`` sketches merged across tasks.
+    """
+    recs = _parsed_copies(envelopes, rules).filter(F.col("tracking_id").isNotNull())
+    shipped = (
+        recs.filter(F.col("shipment_status") == "Shipped")
+        .groupBy("tracking_id")
+        .agg(F.min("timestamp").alias("shipped_at"))
+    )
+    delivered = recs.filter(F.col("shipment_status") == "Delivered").select(
+        "tracking_id", "timestamp", "carrier", "topic", "partition", "offset"
+    )
+    firsts = (
+        delivered.join(shipped, "tracking_id")
+        .filter(F.col("timestamp") >= F.col("shipped_at"))
+        .groupBy("tracking_id")
+        .agg(
+            F.min("shipped_at").alias("shipped_at"),
+            F.min_by(F.struct("timestamp", "carrier"), _order_struct()).alias("_wb_d"),
+        )
+    )
+    seconds = (F.unix_micros("_wb_d.timestamp") - F.unix_micros("shipped_at")) / F.lit(1_000_000.0)
+    per = firsts.select(F.col("_wb_d.carrier").alias("carrier"), seconds.alias("seconds"))
+    q = F.percentile_approx("seconds", [0.5, 0.9], accuracy)
+    return per.groupBy("carrier").agg(
+        F.count(F.lit(1)).cast("bigint").alias("shipments"),
+        F.avg("seconds").alias("mean_seconds"),
+        q[0].alias("p50_seconds"),
+        q[1].alias("p90_seconds"),
+    )
+
+
+def stale_shipments(envelopes: DataFrame, max_age_hours: float = 48.0, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
+    """Open shipments gone quiet: latest status neither Delivered nor Returned_to_sender,
+    and no record for ``max_age_hours`` before the newest record time in the log.
+
+    The reference time is the log's own latest timestamp, so reruns over the
+    same log agree. It is one scalar, read once.
+    """
+    current = shipment_current_status(envelopes, rules)
+    as_of = envelopes.agg(F.max("timestamp")).collect()[0][0]
+    if as_of is None:
+        return current.limit(0).select("tracking_id", "events", "shipment_status", "last_event_at", F.lit(0.0).alias("hours_quiet"))
+    quiet = (F.unix_micros(F.lit(as_of)) - F.unix_micros("last_event_at")) / F.lit(3_600_000_000.0)
+    closed = F.coalesce(F.col("shipment_status").isin("Delivered", "Returned_to_sender"), F.lit(False))
+    return current.filter(~closed).select(
+        "tracking_id", "events", "shipment_status", "last_event_at", quiet.alias("hours_quiet")
+    ).filter(F.col("hours_quiet") >= F.lit(max_age_hours))

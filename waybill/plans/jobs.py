@@ -286,6 +286,18 @@ def field_fill_counts(spark, tables_dir):
     return shipments.field_fill_counts(envelopes(spark, tables_dir))
 
 
+def carrier_delivery_times(spark, tables_dir):
+    return shipments.carrier_delivery_times(envelopes(spark, tables_dir))
+
+
+def stale_shipments(spark, tables_dir, max_age_hours=48.0):
+    return shipments.stale_shipments(envelopes(spark, tables_dir), max_age_hours)
+
+
+def partition_skew(spark, tables_dir):
+    return log_stats.partition_skew(envelopes(spark, tables_dir))
+
+
 # -- payloads by record schema -------------------------------------------------------
 
 def avro_payload_decode(spark, tables_dir):
