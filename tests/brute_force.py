@@ -208,7 +208,7 @@ def _reject(name):
     raise ValueError(f"not JSON: {name}")
 
 
-def judge_line(line):
+def line_verdict(line):
     """None for a blank line, else (reason or None, landing dict or None)."""
     if line.strip(" \t\r\n\f\v") == "":
         return None

@@ -84,30 +84,30 @@ def test_landing_projection_order_and_clock(spark, case):
 
 
 @pytest.fixture(scope="module")
-def judged(case):
+def verdicts(case):
     out = []
     for line in tb.committed_lines(case["dir"]):
-        verdict = bf.judge_line(line["line"])
+        verdict = bf.line_verdict(line["line"])
         if verdict is not None:
             out.append((line, verdict[0], verdict[1]))
     return out
 
 
-def test_require_fields(spark, case, judged):
+def test_require_fields(spark, case, verdicts):
     got = _collect(jobs.require_fields(spark, case["dir"]), ["part_file", "line_no", "accepted", "reason"])
-    want = [(l["part_file"], l["line_no"], reason is None, reason) for l, reason, _ in judged]
+    want = [(l["part_file"], l["line_no"], reason is None, reason) for l, reason, _ in verdicts]
     assert sorted(got) == sorted(want, key=lambda r: (r[0], r[1]))
 
 
-def test_quarantine_rejects(spark, case, judged):
+def test_quarantine_rejects(spark, case, verdicts):
     got = _collect(jobs.quarantine_rejects(spark, case["dir"]), ["part_file", "line_no", "reason", "line"])
-    want = [(l["part_file"], l["line_no"], reason, l["line"]) for l, reason, _ in judged if reason]
+    want = [(l["part_file"], l["line_no"], reason, l["line"]) for l, reason, _ in verdicts if reason]
     assert sorted(got) == sorted(want)
 
 
-def _records(judged):
+def _records(verdicts):
     out = []
-    for _, reason, o in judged:
+    for _, reason, o in verdicts:
         if reason is None:
             f = bf.fields(o["message_value"])
             out.append(
@@ -124,15 +124,15 @@ def _records(judged):
 RECORD_COLS = ["topic", "partition_id", "kafka_offset", "kafka_timestamp", "ingested_at", *FIELDS, "raw_message", "message_size_bytes"]
 
 
-def test_shipment_records(spark, case, judged):
+def test_shipment_records(spark, case, verdicts):
     got = _collect(jobs.shipment_records(spark, case["dir"]), RECORD_COLS)
-    want = [tuple(r[c] for c in RECORD_COLS) for r in _records(judged)]
+    want = [tuple(r[c] for c in RECORD_COLS) for r in _records(verdicts)]
     assert _multiset(got) == _multiset(want)
 
 
-def _winners(judged):
+def _winners(verdicts):
     best = {}
-    for r in _records(judged):
+    for r in _records(verdicts):
         k = (r["topic"], r["partition_id"], r["kafka_offset"])
         rank = (r["ingested_at"], r["kafka_timestamp"], r["raw_message"], r["message_size_bytes"] is not None, r["message_size_bytes"] or 0)
         if k not in best or rank > best[k][0]:
@@ -140,17 +140,17 @@ def _winners(judged):
     return {k: v[1] for k, v in best.items()}
 
 
-def test_dedup_by_offset(spark, case, judged):
+def test_dedup_by_offset(spark, case, verdicts):
     got = _collect(jobs.dedup_by_offset(spark, case["dir"]), RECORD_COLS)
-    want = [tuple(r[c] for c in RECORD_COLS) for r in _winners(judged).values()]
+    want = [tuple(r[c] for c in RECORD_COLS) for r in _winners(verdicts).values()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-def test_load_summary(spark, case, judged):
+def test_load_summary(spark, case, verdicts):
     row = jobs.load_summary(spark, case["dir"]).collect()[0]
-    accepted = [o for _, reason, o in judged if reason is None]
+    accepted = [o for _, reason, o in verdicts if reason is None]
     assert row["rows_read"] == len(accepted)
-    assert row["rows_rejected"] == len(judged) - len(accepted)
+    assert row["rows_rejected"] == len(verdicts) - len(accepted)
     assert row["keys_loaded"] == len({(o["topic"], o["partition"], o["offset"]) for o in accepted})
     assert row["table_written"] == (len(accepted) > 0)
 
@@ -164,7 +164,7 @@ def test_landing_file_audit(spark, case):
     assert len(got) == len(files)
     for f in files:
         g = got[f["part_file"]]
-        verdicts = [bf.judge_line(x) for x in lines[f["part_file"]]]
+        verdicts = [bf.line_verdict(x) for x in lines[f["part_file"]]]
         assert g["committed"] == (f["batch_id"] is not None)
         assert g["lines"] == len(verdicts)
         assert g["blank_lines"] == sum(v is None for v in verdicts)
@@ -172,9 +172,9 @@ def test_landing_file_audit(spark, case):
         assert g["rejected_lines"] == sum(v is not None and v[0] is not None for v in verdicts)
 
 
-def test_duplicate_offsets(spark, case, judged):
+def test_duplicate_offsets(spark, case, verdicts):
     groups = collections.defaultdict(list)
-    for _, reason, o in judged:
+    for _, reason, o in verdicts:
         if reason is None:
             groups[(o["topic"], o["partition"], o["offset"])].append(o)
     want = sorted(
@@ -191,9 +191,9 @@ def test_duplicate_offsets(spark, case, judged):
 DATA = ["kafka_timestamp", "ingested_at", *FIELDS, "raw_message", "message_size_bytes"]
 
 
-def test_upsert_and_change_counts(spark, case, judged):
+def test_upsert_and_change_counts(spark, case, verdicts):
     stored = {(r["topic"], r["partition_id"], r["kafka_offset"]): r for r in tb.rows(case["dir"], "shipment_events")}
-    incoming = _winners(judged)
+    incoming = _winners(verdicts)
     merged = _collect(jobs.upsert_by_key(spark, case["dir"]), ["topic", "partition_id", "kafka_offset", *DATA, "loaded_at"])
     want = {}
     for k, r in stored.items():

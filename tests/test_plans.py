@@ -130,3 +130,43 @@ def test_windowed_counts_restart_counts_once(spark, scratch):
     loads.start_windowed_status_counts(envelope_stream(spark, src + "/*"), out, ck).awaitTermination()
     got = {(r.window_start, r.shipment_status): r.messages for r in out.read().collect()}
     assert got == {(dt.datetime(2026, 3, 1, 0), "Shipped"): 4, (dt.datetime(2026, 3, 1, 5), "Delivered"): 1}
+
+
+def test_envelopes_to_table_restart_and_tombstones(spark, scratch):
+    src = os.path.join(scratch, "log")
+    rows = _env(range(5)) + [(b"gone", None, "shipments", 0, 5, dt.datetime(2026, 3, 1), 0)] + _env([2])
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(src)
+    table = ShipmentTable(spark, os.path.join(scratch, "t"))
+    ck, tomb = os.path.join(scratch, "ck-t"), os.path.join(scratch, "tomb")
+    loads.start_envelopes_to_table(envelope_stream(spark, src), table, ck, tomb).awaitTermination()
+    versions = table.versions()
+    got = table.read().collect()
+    assert sorted(r.kafka_offset for r in got) == [0, 1, 2, 3, 4]
+    assert all(r.ingested_at == r.loaded_at for r in got)
+    assert [r.offset for r in loads.read_attempts(spark, tomb, ["topic", "partition", "offset"]).collect()] == [5]
+    loads.start_envelopes_to_table(envelope_stream(spark, src), table, ck, tomb).awaitTermination()
+    assert table.versions() == versions
+
+
+def test_quarantine_numbers_rejected_lines(spark, scratch):
+    folder = os.path.join(scratch, "hand")
+    os.makedirs(folder)
+    # Made-up landing lines: good, blank, cut off, missing payload, two glued objects.
+    lines = [
+        _line(0, 0, "2026-03-01T10:00:00.000Z"),
+        "",
+        _line(0, 1, "2026-03-01T10:00:00.000Z")[:40],
+        json.dumps({"topic": "shipments", "partition": 0, "offset": 2,
+                    "kafka_timestamp": "2026-03-01T08:00:00.000Z", "ingested_at": "2026-03-01T10:00:00.000Z"}),
+        _line(0, 3, "2026-03-01T10:00:00.000Z") + _line(0, 4, "2026-03-01T10:00:00.000Z"),
+        _line(0, 5, "2026-03-01T10:00:00.000Z"),
+    ]
+    with open(os.path.join(folder, "part-00000-hand-c000.json"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    table = ShipmentTable(spark, os.path.join(scratch, "t"))
+    q = load.QuarantineTable(spark, os.path.join(scratch, "q"))
+    report = load.load_landing_batch(spark, folder, table, "2026-04-02T00:00:00Z", q, include_uncommitted=True)
+    assert (report.rows_read, report.rows_rejected, report.keys_loaded) == (2, 3, 2)
+    got = sorted((r.line_no, r.reason, r.line) for r in q.read().collect())
+    assert got == [(3, "malformed", lines[2]), (4, "missing_message_value", lines[3]), (5, "malformed", lines[4])]
+    assert sorted(r.kafka_offset for r in table.read().collect()) == [0, 5]

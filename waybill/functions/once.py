@@ -10,7 +10,7 @@ def with_columns_once(df: DataFrame, columns: dict) -> DataFrame:
     The optimiser may substitute a column's defining expression into every
     later filter that uses it (predicate pushdown through projections). For
     a JSON parse or a regular expression that means evaluating it again per
-    reference. Emitting the row through ``inline(array(struct(...)))`` makes
+    use. Emitting the row through ``inline(array(struct(...)))`` makes
     the new columns generator output, which nothing can be pushed beneath.
     The generator is whole-stage compiled and yields exactly one row per row.
     """

@@ -98,17 +98,17 @@ def dedup_by_offset(records: DataFrame) -> DataFrame:
 def landing_file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per listed file: committed?, data file?, size, and how its lines fare.
 
-    Lines are judged whether or not the file is committed. One aggregate over
+    Lines are validated whether or not the file is committed. One aggregate over
     the lines, joined to the listing (one row per file).
     """
     from waybill.sources.landing import DATA_FILE_PATTERN, validate_lines
 
-    judged = validate_lines(lines, keep_blank=True).groupBy("part_file").agg(
+    verdicts = validate_lines(lines, keep_blank=True).groupBy("part_file").agg(
         F.count_if("blank").alias("blank_lines"),
         F.count_if(F.col("accepted")).alias("accepted_lines"),
         F.count_if(~F.col("accepted")).alias("rejected_lines"),
     )
-    out = files.select("part_file", "batch_id", "size_bytes").join(judged, "part_file", "left")
+    out = files.select("part_file", "batch_id", "size_bytes").join(verdicts, "part_file", "left")
     zero = F.lit(0).cast("bigint")
     b = F.coalesce(F.col("blank_lines").cast("bigint"), zero)
     a = F.coalesce(F.col("accepted_lines").cast("bigint"), zero)

@@ -219,7 +219,7 @@ def stale_shipments(envelopes: DataFrame, max_age_hours: float = 48.0, rules: Ex
     """Open shipments gone quiet: latest status neither Delivered nor Returned_to_sender,
     and no record for ``max_age_hours`` before the newest record time in the log.
 
-    The reference time is the log's own latest timestamp, so reruns over the
+    The as-of time is the log's own latest timestamp, so reruns over the
     same log agree. It is one scalar, read once.
     """
     current = shipment_current_status(envelopes, rules)

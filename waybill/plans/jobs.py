@@ -315,7 +315,7 @@ def encode_keyed_json(spark, tables_dir):
 
 
 def merged_latest_events(spark, tables_dir, n=20, clock=REPLAY_LOAD_CLOCK):
-    """The reference read query over the table as a load would leave it."""
+    """The basic read query (20 highest offsets) over the table as a load would leave it."""
     merged = mg.upsert_by_key(stored_table(spark, tables_dir), incoming_records(spark, tables_dir), clock)
     return reads.latest_events(merged, n)
 

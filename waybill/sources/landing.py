@@ -22,49 +22,60 @@ DATA_FILE_PATTERN = r"^part-.*\.json$"
 LINE_COLUMNS = ["part_file", "line_no", "line"]
 
 
-def read_landing_lines(spark: SparkSession, folder, include_uncommitted: bool = False) -> DataFrame:
-    """Every line of the folder's data files: (part_file, line_no, line).
+def read_landing_text(spark: SparkSession, folder, include_uncommitted: bool = False) -> DataFrame:
+    """Every line of the folder's data files with its position: (part_file, _wb_block, _wb_row, line).
 
     ``folder`` may be one landing folder or a list of them (a landing area
-    written by several streams, each with its own commit log). ``line_no`` is
-    the 1-based line number within the file (see ``number_lines``).
+    written by several streams, each with its own commit log). The position
+    columns let ``with_line_numbers`` number any subset of the lines later.
     """
     folders = [f for f in ([folder] if isinstance(folder, str) else folder) if _has_files(spark, f, include_uncommitted)]
     paths = [f.rstrip("/") + "/part-*.json" if include_uncommitted else f for f in folders]
-    out = spark.createDataFrame([], "part_file string, line_no int, line string")
+    out = spark.createDataFrame([], "part_file string, _wb_block long, _wb_row long, line string")
     for path in paths:
-        out = out.unionByName(number_lines(spark.read.option("lineSep", "\n").text(path)))
+        out = out.unionByName(position_lines(spark.read.option("lineSep", "\n").text(path)))
     return out
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Lines of a text scan (``value`` plus the hidden ``_metadata``) with file and line number.
+def position_lines(text: DataFrame) -> DataFrame:
+    """Lines of a text scan (``value`` plus the hidden ``_metadata``) with file, split and row id.
 
-    Line numbers are exact even when a large file is split across tasks:
-    each split's lines are counted in a small aggregate, and a split's first
-    line number is the sum over the file's earlier splits. Rows of a split
-    arrive in file order within one task, so no line is shuffled to a task
-    per file.
+    Rows of one file split arrive in file order within one task, so the
+    increasing row id orders the lines of each split.
     """
-    raw = text.select(
+    return text.select(
         F.col("_metadata.file_name").alias("part_file"),
         F.col("_metadata.file_block_start").alias("_wb_block"),
         F.monotonically_increasing_id().alias("_wb_row"),
         F.col("value").alias("line"),
     ).filter(F.col("part_file").rlike(DATA_FILE_PATTERN))
-    splits = raw.groupBy("part_file", "_wb_block").agg(
+
+
+def with_line_numbers(rows: DataFrame, positioned: DataFrame) -> DataFrame:
+    """Add the 1-based ``line_no`` to ``rows``, a subset of the ``positioned`` lines.
+
+    Line numbers are exact even when a large file is split across tasks:
+    the lines of every split are counted in a small aggregate over
+    ``positioned`` (one row per split), and a split's first line number is
+    the sum over the file's earlier splits. Only ``rows`` is joined to it, so
+    numbering the few rejected lines of a load costs one count of the splits.
+    """
+    splits = positioned.groupBy("part_file", "_wb_block").agg(
         F.min("_wb_row").alias("_wb_first"), F.count(F.lit(1)).alias("_wb_n")
     )
     earlier = Window.partitionBy("part_file").orderBy("_wb_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
     splits = splits.withColumn("_wb_before", F.coalesce(F.sum("_wb_n").over(earlier), F.lit(0)))
-    numbered = raw.join(splits, ["part_file", "_wb_block"])
-    return numbered.select(
-        "part_file",
-        (F.col("_wb_row") - F.col("_wb_first") + F.col("_wb_before") + 1).cast("int").alias("line_no"),
-        "line",
-    )
+    numbered = rows.join(splits, ["part_file", "_wb_block"])
+    line_no = (F.col("_wb_row") - F.col("_wb_first") + F.col("_wb_before") + 1).cast("int")
+    return numbered.withColumn("line_no", line_no).drop("_wb_first", "_wb_n", "_wb_before", "_wb_block", "_wb_row")
+
+
+def read_landing_lines(spark: SparkSession, folder, include_uncommitted: bool = False) -> DataFrame:
+    """Every line of the folder's data files: (part_file, line_no, line)."""
+    positioned = read_landing_text(spark, folder, include_uncommitted)
+    return with_line_numbers(positioned, positioned).select(*LINE_COLUMNS)
 
 
 def committed_data_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -82,7 +93,7 @@ def committed_data_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def validate_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
-    """Judge every non-blank line: adds parsed_ok, the eight typed fields, accepted, reason.
+    """Validate every non-blank line: adds parsed_ok, the eight typed fields, accepted, reason.
 
     Blank lines (empty or white space only) count nowhere and are dropped,
     unless ``keep_blank``: then they stay with ``blank`` true and NULL
@@ -127,7 +138,7 @@ def scan_landing(spark: SparkSession, folder, include_uncommitted: bool = False)
     object of the landing types are left out; missing fields are NULL.
     A folder with no committed file gives zero rows.
     """
-    return landing_rows(validate_lines(read_landing_lines(spark, folder, include_uncommitted)))
+    return landing_rows(validate_lines(read_landing_text(spark, folder, include_uncommitted)))
 
 
 def empty_landing(spark: SparkSession) -> DataFrame:
