@@ -46,18 +46,6 @@ class ExtractionRules:
     def carrier_pattern(self) -> str:
         return r"\b(?:" + "|".join(_escape(c) for c in self.carriers) + r")\b"
 
-    @property
-    def status_alternatives(self) -> str:
-        return "|".join(_escape(s) for s in self.statuses)
-
-    @property
-    def status_pattern(self) -> str:
-        return "(" + self.status_alternatives + ")$"
-
-    @property
-    def destination_pattern(self) -> str:
-        return r"([A-Z]{2,3})[$| ]*(?:" + self.status_alternatives + ")$"
-
     def item_end_pattern(self, status: str) -> str:
         return r"[A-Z]{2,3}[$| ]*" + _escape(status)
 
@@ -96,21 +84,37 @@ def with_shipment_fields(
         {
             r: F.rtrim(F.col(p)),
             "tracking_id": F.regexp_substr(F.col(p), F.lit(rules.tracking_pattern)),
-            "_wb_t_pos": F.regexp_instr(F.col(p), F.lit(rules.tracking_pattern)),
             "carrier": F.regexp_substr(F.col(p), F.lit(rules.carrier_pattern)),
             "_wb_c_pos": F.regexp_instr(F.col(p), F.lit(rules.carrier_pattern)),
         }
     )
+    # The status is a suffix of the right-trimmed text: no status word ends
+    # another, so four suffix tests replace a scan of the whole payload.
+    status_expr = F.lit(None).cast("string")
+    for word in reversed(rules.statuses):
+        status_expr = F.when(F.endswith(F.col(r), F.lit(word)), F.lit(word)).otherwise(status_expr)
     staged = staged.withColumns(
         {
-            "shipment_status": F.nullif(
-                F.regexp_extract(F.col(r), rules.status_pattern, 1), F.lit("")
-            ),
-            "destination_code": F.nullif(
-                F.regexp_extract(F.col(r), rules.destination_pattern, 1), F.lit("")
-            ),
+            # The first occurrence of the matched id is the leftmost match.
+            "_wb_t_pos": F.instr(F.col(p), F.col("tracking_id")),
+            "shipment_status": status_expr,
         }
     )
+    # The destination: the last three (else two) capitals of what precedes
+    # the status, once trailing $, | and spaces are trimmed.
+    before_status = F.rtrim(
+        F.substring(F.col(r), F.lit(1), F.length(F.col(r)) - F.length(F.col("shipment_status"))),
+        F.lit("$| "),
+    )
+    staged = staged.withColumn("_wb_q", before_status)
+    last3, last2 = F.right(F.col("_wb_q"), F.lit(3)), F.right(F.col("_wb_q"), F.lit(2))
+    staged = staged.withColumn(
+        "destination_code",
+        F.when(
+            F.col("shipment_status").isNotNull(),
+            F.when(last3.rlike("^[A-Z]{3}$"), last3).when(last2.rlike("^[A-Z]{2}$"), last2),
+        ),
+    )
     status = F.col("shipment_status")
     # First position of a code followed by the final status word: one literal
     # pattern per status, so each regex is compiled once, not once per row.
@@ -149,7 +153,7 @@ def with_shipment_fields(
                 _span(F.col(p), F.col("_wb_c_end"), F.col("_wb_i_end")),
             ),
         )
-    helpers = [r, "_wb_t_pos", "_wb_c_pos", "_wb_t_end", "_wb_c_end", "_wb_i_end"]
+    helpers = [r, "_wb_q", "_wb_t_pos", "_wb_c_pos", "_wb_t_end", "_wb_c_end", "_wb_i_end"]
     if not keep_printable:
         helpers.append(p)
     return staged.drop(*helpers)
