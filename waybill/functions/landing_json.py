@@ -32,87 +32,82 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"^\s*$")
 
 
-def _json_type(obj: str, name: str) -> Column:
-    """SQL name of the field's JSON type; VOID for JSON null, NULL when absent."""
-    return F.expr(f"schema_of_variant(variant_get({obj}, '$.{name}'))")
-
-
 def landing_line_columns(line: Column, prefix: str = "_wb_") -> list:
     """Stages of helper columns for the parse of a line, each a name -> expression dict.
 
-    A stage may read the columns of earlier stages; ``landing_fields`` and
-    ``rejection_reason`` read them by name.
+    A stage reads only the columns of earlier stages; each stage is computed
+    once per line (see ``waybill.functions.once``). The first holds the two
+    parses; the second reads each field's JSON type and value once from the
+    parsed object (``$[0].<field>``) and parses the timestamps.
     """
-    w1, w2, obj = prefix + "w1", prefix + "w2", prefix + "obj"
+    w1, w2 = prefix + "w1", prefix + "w2"
+
+    def at(name):
+        return f"variant_get({w1}, '$[0].{name}')"
+
+    fields = {}
+    for name in STRING_FIELDS + INT_FIELDS + LONG_FIELDS + TIMESTAMP_FIELDS:
+        fields[prefix + "t_" + name] = F.expr(f"schema_of_variant({at(name)})")
+    for name in STRING_FIELDS:
+        fields[prefix + "s_" + name] = F.expr(f"try_variant_get({w1}, '$[0].{name}', 'string')")
+    for name in INT_FIELDS + LONG_FIELDS:
+        fields[prefix + "n_" + name] = F.expr(f"try_variant_get({w1}, '$[0].{name}', 'bigint')")
+    for name in TIMESTAMP_FIELDS:
+        text = F.expr(f"try_variant_get({w1}, '$[0].{name}', 'string')")
+        fields[prefix + "ts_" + name] = F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))
+    fields[prefix + "one"] = (
+        F.col(w1).isNotNull()
+        & F.col(w2).isNotNull()
+        & F.expr(f"variant_get({w1}, '$[1]')").isNull()
+        & F.coalesce(F.startswith(F.expr(f"schema_of_variant(variant_get({w1}, '$[0]'))"), F.lit("OBJECT")), F.lit(False))
+    )
     return [
         {
             w1: F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))),
             w2: F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))),
         },
-        {obj: F.expr(f"variant_get({w1}, '$[0]')")},
+        fields,
     ]
 
 
-def one_object(prefix: str = "_wb_") -> Column:
-    """The line is exactly one JSON object."""
-    w1, w2, obj = prefix + "w1", prefix + "w2", prefix + "obj"
-    return (
-        F.col(w1).isNotNull()
-        & F.col(w2).isNotNull()
-        & F.expr(f"variant_get({w1}, '$[1]')").isNull()
-        & F.coalesce(F.startswith(F.expr(f"schema_of_variant({obj})"), F.lit("OBJECT")), F.lit(False))
-    )
+def helper_columns(prefix: str = "_wb_") -> list:
+    """Names of every helper column the stages add (to drop them afterwards)."""
+    names = []
+    for stage in landing_line_columns(F.lit(None), prefix):
+        names.extend(stage)
+    return names
 
 
-def types_fit(prefix: str = "_wb_") -> Column:
-    """Every present, non-null landing field has its JSON type."""
-    obj = prefix + "obj"
-    checks = []
+def parsed_ok(prefix: str = "_wb_") -> Column:
+    """Exactly one JSON object, every present non-null landing field of its JSON type."""
+    def t(name):
+        return F.col(prefix + "t_" + name)
+
+    ok = F.col(prefix + "one")
     for name in STRING_FIELDS:
-        t = _json_type(obj, name)
-        checks.append(t.isNull() | t.isin("VOID", "STRING"))
+        ok = ok & (t(name).isNull() | t(name).isin("VOID", "STRING"))
     for name in INT_FIELDS:
-        t = _json_type(obj, name)
-        v = F.expr(f"try_variant_get({obj}, '$.{name}', 'bigint')")
-        checks.append(
-            t.isNull() | (t == "VOID") | ((t == "BIGINT") & v.between(INT_MIN, INT_MAX))
-        )
+        n = F.col(prefix + "n_" + name)
+        ok = ok & (t(name).isNull() | (t(name) == "VOID") | ((t(name) == "BIGINT") & n.between(INT_MIN, INT_MAX)))
     for name in LONG_FIELDS:
-        t = _json_type(obj, name)
-        checks.append(t.isNull() | t.isin("VOID", "BIGINT"))
+        ok = ok & (t(name).isNull() | t(name).isin("VOID", "BIGINT"))
     for name in TIMESTAMP_FIELDS:
-        t = _json_type(obj, name)
-        s = F.expr(f"try_variant_get({obj}, '$.{name}', 'string')")
-        checks.append(
-            t.isNull()
-            | (t == "VOID")
-            | ((t == "STRING") & F.try_to_timestamp(s, F.lit(TIMESTAMP_FORMAT)).isNotNull())
-        )
-    ok = checks[0]
-    for c in checks[1:]:
-        ok = ok & c
+        ts = F.col(prefix + "ts_" + name)
+        ok = ok & (t(name).isNull() | (t(name) == "VOID") | ((t(name) == "STRING") & ts.isNotNull()))
     return F.coalesce(ok, F.lit(False))
 
 
 def landing_fields(prefix: str = "_wb_") -> dict:
-    """The eight typed landing columns read from the parsed line (NULL when absent)."""
-    obj = prefix + "obj"
-
-    def get(name, sql_type):
-        return F.expr(f"try_variant_get({obj}, '$.{name}', '{sql_type}')")
-
-    def ts(name):
-        return F.try_to_timestamp(get(name, "string"), F.lit(TIMESTAMP_FORMAT))
-
+    """The eight typed landing columns from the helper columns (NULL when absent)."""
     return {
-        "topic": get("topic", "string"),
-        "partition": get("partition", "int"),
-        "offset": get("offset", "bigint"),
-        "kafka_timestamp": ts("kafka_timestamp"),
-        "ingested_at": ts("ingested_at"),
-        "message_key": get("message_key", "string"),
-        "message_value": get("message_value", "string"),
-        "message_size_bytes": get("message_size_bytes", "int"),
+        "topic": F.col(prefix + "s_topic"),
+        "partition": F.col(prefix + "n_partition").cast("int"),
+        "offset": F.col(prefix + "n_offset"),
+        "kafka_timestamp": F.col(prefix + "ts_kafka_timestamp"),
+        "ingested_at": F.col(prefix + "ts_ingested_at"),
+        "message_key": F.col(prefix + "s_message_key"),
+        "message_value": F.col(prefix + "s_message_value"),
+        "message_size_bytes": F.col(prefix + "n_message_size_bytes").cast("int"),
     }
 
 

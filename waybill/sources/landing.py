@@ -105,20 +105,17 @@ def validate_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     line = F.when(~F.col("blank"), F.col("line")) if keep_blank else F.col("line")
     for stage in lj.landing_line_columns(line):
         staged = with_columns_once(staged, stage)
-    # The verdict and the typed fields are computed once, so a later filter
-    # on ``accepted`` reads them instead of re-running the checks.
-    typed = {"_wb_" + name: expr for name, expr in lj.landing_fields().items()}
-    staged = with_columns_once(staged, {"parsed_ok": lj.one_object() & lj.types_fit(), **typed})
+    staged = staged.withColumn("parsed_ok", lj.parsed_ok())
     staged = staged.withColumns(
-        {name: F.when(F.col("parsed_ok"), F.col("_wb_" + name)) for name in lj.landing_fields()}
-    ).drop(*typed)
+        {name: F.when(F.col("parsed_ok"), expr) for name, expr in lj.landing_fields().items()}
+    )
     staged = staged.withColumn("reason", lj.rejection_reason(F.col("parsed_ok")))
     staged = staged.withColumn("accepted", F.col("reason").isNull())
     if keep_blank:
         staged = staged.withColumns(
             {c: F.when(~F.col("blank"), F.col(c)) for c in ["parsed_ok", "reason", "accepted"]}
         )
-    return staged.drop("_wb_w1", "_wb_w2", "_wb_obj")
+    return staged.drop(*lj.helper_columns())
 
 
 def landing_rows(validated: DataFrame) -> DataFrame:
