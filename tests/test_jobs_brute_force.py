@@ -469,3 +469,17 @@ def test_encode_keyed_json(spark, case):
     got = [(bytes(r.key).decode(), json.loads(bytes(r.value).decode())) for r in jobs.encode_keyed_json(spark, case["dir"]).collect()]
     want = [(f"event-{s['event_id']}", {k: s[k] for k in ("event_id", "source", "message", "sent_at")}) for s in smoke]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_landing_lag(spark, case, verdicts):
+    landed = collections.defaultdict(list)
+    for _, reason, o in verdicts:
+        if reason is None:
+            landed[(o["topic"], o["partition"])].append(o["offset"])
+    want = {}
+    for k, recs in _by_partition(case["env"]).items():
+        top = max(landed[k]) if landed.get(k) else None
+        pending = sum(1 for o in recs if top is None or o > top)
+        want[k] = (top, max(recs), pending)
+    got = {(r.topic, r.partition): (r.landed_max_offset, r.log_max_offset, r.pending) for r in jobs.landing_lag(spark, case["dir"]).collect()}
+    assert got == want
