@@ -170,3 +170,18 @@ def test_quarantine_numbers_rejected_lines(spark, scratch):
     got = sorted((r.line_no, r.reason, r.line) for r in q.read().collect())
     assert got == [(3, "malformed", lines[2]), (4, "missing_message_value", lines[3]), (5, "malformed", lines[4])]
     assert sorted(r.kafka_offset for r in table.read().collect()) == [0, 5]
+
+
+def test_write_reparsed_table_keeps_unchanged_rows(spark, scratch):
+    rows = [
+        # Stored fields from older rules: the first row is stale, the second is current.
+        ("shipments", 0, 0, T0, T0, "TRUS1", None, None, None, None, None, "TRUS1|a|DHL|x|US|Shipped", 24, T0),
+        ("shipments", 0, 1, T0, T0, None, None, None, None, None, None, "no fields here", 14, T0),
+    ]
+    stored = spark.createDataFrame(rows, SHIPMENT)
+    table = ShipmentTable(spark, os.path.join(scratch, "t"))
+    load.write_reparsed_table(stored, table, "2026-05-01T00:00:00Z")
+    got = {r.kafka_offset: r for r in table.read().collect()}
+    assert (got[0].carrier, got[0].shipment_status, got[0].destination_code) == ("DHL", "Shipped", "US")
+    assert got[0].loaded_at == dt.datetime(2026, 5, 1) and got[0].raw_message == rows[0][11]
+    assert got[1].loaded_at == T0 and got[1].tracking_id is None and got[1].message_size_bytes == 14

@@ -8,10 +8,6 @@ from waybill.functions.extract import DEFAULT_RULES, ExtractionRules, with_shipm
 from waybill.schemas import KEY, LANDING_COLUMNS, RECORD_COLUMNS
 
 
-class RejectedLineError(RuntimeError):
-    """Raised in strict mode when a landing line is rejected."""
-
-
 def require_fields(validated: DataFrame) -> DataFrame:
     """One row per non-blank line: part_file, line_no, accepted, reason."""
     return validated.select("part_file", "line_no", "accepted", "reason")

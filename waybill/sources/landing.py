@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions import landing_json as lj
 from waybill.functions.once import with_columns_once
-from waybill.schemas import LANDING, LANDING_COLUMNS
+from waybill.schemas import LANDING_COLUMNS
 
 DATA_FILE_PATTERN = r"^part-.*\.json$"
 LINE_COLUMNS = ["part_file", "line_no", "line"]
@@ -138,10 +138,6 @@ def scan_landing(spark: SparkSession, folder, include_uncommitted: bool = False)
     return landing_rows(validate_lines(read_landing_text(spark, folder, include_uncommitted)))
 
 
-def empty_landing(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], LANDING)
-
-
 def _has_files(spark: SparkSession, folder: str, include_uncommitted: bool) -> bool:
     """False when the folder is missing, or the uncommitted glob matches nothing."""
     jvm = spark.sparkContext._jvm
