@@ -82,3 +82,28 @@ def test_partition_skew(spark, case):
         share = n / totals[k[0]]
         assert got[k].records == n and math.isclose(got[k].share, share)
         assert got[k].hot == (share > 2.0 / parts[k[0]])
+
+
+def test_landing_latency(spark, case):
+    d, _ = case
+    first = {}
+    for line in tb.committed_lines(d):
+        v = bf.line_verdict(line["line"])
+        if v is not None and v[0] is None:
+            o = v[1]
+            k = (o["topic"], o["partition"], o["offset"])
+            kt, it = first.get(k, (o["kafka_timestamp"], o["ingested_at"]))
+            first[k] = (min(kt, o["kafka_timestamp"]), min(it, o["ingested_at"]))
+    per = collections.defaultdict(list)
+    for (t, _, _), (kt, it) in first.items():
+        per[t].append((it - kt) / dt.timedelta(microseconds=1) / 1e6)
+    got = {r.topic: r for r in jobs.landing_latency(spark, d).collect()}
+    assert got.keys() == per.keys()
+    for t, secs in per.items():
+        g = got[t]
+        v = sorted(secs)
+        assert g.records == len(v) and math.isclose(g.mean_seconds, sum(v) / len(v)) and math.isclose(g.max_seconds, v[-1])
+        for q, est in ((0.5, g.p50_seconds), (0.9, g.p90_seconds), (0.99, g.p99_seconds)):
+            target = math.ceil(q * len(v))
+            ranks = [i + 1 for i, x in enumerate(v) if math.isclose(x, est, abs_tol=1e-6)]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(v))

@@ -181,3 +181,37 @@ def partition_skew(envelopes: DataFrame, hot_factor: float = 2.0) -> DataFrame:
     return counts.select(
         *PARTITION, "records", share.alias("share"), (share > F.lit(hot_factor) * fair).alias("hot")
     )
+
+
+def landing_latency(landed: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per topic: how long records took from their log time to the landing folder.
+
+    ``landed`` holds accepted landing rows; each distinct (topic, partition,
+    offset) counts once, at its first landing (a replay landed later is not
+    a slower delivery). Seconds with millisecond precision, as landed:
+    records, mean, max exactly, p50/p90/p99 from merged percentile sketches.
+    """
+    first = landed.groupBy(*LOG_KEY).agg(
+        F.min("kafka_timestamp").alias("kafka_timestamp"), F.min("ingested_at").alias("ingested_at")
+    )
+    seconds = (F.unix_micros("ingested_at") - F.unix_micros("kafka_timestamp")) / F.lit(1_000_000.0)
+    q = F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy)
+    return (
+        first.select("topic", seconds.alias("seconds"))
+        .groupBy("topic")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("records"),
+            F.avg("seconds").alias("mean_seconds"),
+            q.alias("_wb_q"),
+            F.max("seconds").alias("max_seconds"),
+        )
+        .select(
+            "topic",
+            "records",
+            "mean_seconds",
+            F.col("_wb_q")[0].alias("p50_seconds"),
+            F.col("_wb_q")[1].alias("p90_seconds"),
+            F.col("_wb_q")[2].alias("p99_seconds"),
+            "max_seconds",
+        )
+    )

@@ -286,6 +286,10 @@ def field_fill_counts(spark, tables_dir):
     return shipments.field_fill_counts(envelopes(spark, tables_dir))
 
 
+def landing_latency(spark, tables_dir):
+    return log_stats.landing_latency(lnd.accepted_rows(validated_lines(spark, tables_dir)))
+
+
 def carrier_delivery_times(spark, tables_dir):
     return shipments.carrier_delivery_times(envelopes(spark, tables_dir))
 
