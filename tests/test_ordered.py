@@ -49,3 +49,17 @@ def test_running_max_before_matches_brute_force(spark):
         want.append((r[0], r[1], r[2], best.replace(tzinfo=None) if best else None))
         best = r[3] if best is None else max(best, r[3])
     assert got == sorted(want, key=repr)
+
+
+def test_scans_stay_exact_on_shuffled_input_and_share_one_exchange(spark):
+    """Input read back from a shuffle arrives in varying order; the edges must still match the rows."""
+    rows = _rows(4000, seed=11)
+    df = spark.createDataFrame(rows, "g string, o int, v long, t timestamp").repartition(8, "v")
+    want_prev = _brute_previous([r[:3] for r in rows], distinct=True)
+    for _ in range(3):
+        out = with_previous(df, ["g"], ["o", "v"], ["v"], num_partitions=7, distinct=True)
+        got = sorted([(r.g, r.o, r.v, r.prev_v) for r in out.collect()], key=repr)
+        assert got == want_prev
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan and "ReusedExchange" in plan

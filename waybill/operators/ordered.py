@@ -14,7 +14,10 @@ balanced tasks, and then stitch the cuts back together:
    ``spark.sql.shuffle.partitions`` rows, so it is safe to broadcast), carries
    the state at the end of each partition into the next one.
 
-Both branches read the same range exchange, which Spark reuses.
+Both branches read the output of the same Arrow pass, so their plans below
+it are identical and Spark runs the range exchange once for both: the edge
+table always describes the very partitions the rows were scanned in (range
+bounds are sampled, and two separate exchanges could sample different ones).
 """
 
 from pyspark.sql import DataFrame, Window
@@ -36,8 +39,13 @@ def _sorted_parts(df, group_cols, order_cols, num_partitions, distinct):
         # key, so they meet in one range partition; dropping them here is a
         # hash aggregate that needs no further shuffle.
         parted = parted.distinct()
-    parted = parted.sortWithinPartitions(*key)
-    return parted.withColumn("_wb_part", F.spark_partition_id()), key
+    parted = parted.sortWithinPartitions(*key).withColumn("_wb_part", F.spark_partition_id())
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        # The edge table and the rows must see one and the same range
+        # partitioning. Without exchange reuse each branch would sample its
+        # own bounds, so the partitions are written out once instead.
+        parted = parted.checkpoint(eager=True)
+    return parted, key
 
 
 def _previous_rows_fn(group_cols, value_cols):
@@ -116,8 +124,11 @@ def with_previous(
     local = parted.mapInArrow(_previous_rows_fn(group_cols, value_cols), out_schema)
 
     # Last row of every non-empty partition, then the one before each partition.
+    # The edges are read from the Arrow pass's output, so both branches have
+    # the same plan below it and share one range exchange: the partitions the
+    # edges describe are exactly the partitions the rows were scanned in.
     edge_cols = list(dict.fromkeys(group_cols + value_cols))
-    edges = parted.groupBy("_wb_part").agg(
+    edges = local.groupBy("_wb_part").agg(
         F.max_by(F.struct(*edge_cols), F.struct(*key)).alias("_wb_e")
     )
     before = Window.orderBy("_wb_part")
@@ -210,25 +221,28 @@ def with_running_max_before(
     out_col: str,
     num_partitions: int = None,
     distinct: bool = False,
+    keep_cols=(),
 ) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` among earlier rows of the group, NULL for none.
 
     ``value_col`` must be an integer or timestamp column without NULLs; the
-    result has the same type.
+    result has the same type. ``keep_cols`` are carried along unchanged.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
-    needed = list(dict.fromkeys(group_cols + order_cols + [value_col]))
+    needed = list(dict.fromkeys(group_cols + order_cols + [value_col] + list(keep_cols)))
     parted, key = _sorted_parts(df.select(*needed), group_cols, order_cols, num_partitions, distinct)
     value_type = parted.schema[value_col].dataType
     out_schema = T.StructType(list(parted.schema.fields) + [T.StructField("_wb_before", T.LongType(), True)])
     local = parted.mapInArrow(_running_max_fn(group_cols, value_col), out_schema)
 
     as_long = F.unix_micros(F.col(value_col)) if isinstance(value_type, T.TimestampType) else F.col(value_col).cast("long")
-    last_group = parted.groupBy("_wb_part").agg(
+    # Edges come from the Arrow pass's output so that both branches share one
+    # range exchange (see with_previous).
+    last_group = local.groupBy("_wb_part").agg(
         F.max_by(F.struct(*group_cols), F.struct(*key)).alias("_wb_g")
     ).select("_wb_part", *[F.col("_wb_g." + g).alias(g) for g in group_cols])
     edge_max = (
-        parted.join(F.broadcast(last_group), ["_wb_part", *group_cols])
+        local.join(F.broadcast(last_group), ["_wb_part", *group_cols])
         .groupBy("_wb_part", *group_cols)
         .agg(F.max(as_long).alias("_wb_m"))
     )

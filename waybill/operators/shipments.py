@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from waybill.functions import text as tx
 from waybill.functions.extract import DEFAULT_RULES, ExtractionRules, with_shipment_fields
 from waybill.operators.envelope import parsed_records
-from waybill.operators.ordered import with_previous
+from waybill.operators.ordered import with_previous, with_running_max_before
 from waybill.schemas import LOG_KEY, SHIPMENT_FIELDS
 
 # Records of one shipment are ordered by time, ties broken by log position.
@@ -110,28 +110,53 @@ def status_transition_counts(envelopes: DataFrame, rules: ExtractionRules = DEFA
     )
 
 
-def delivery_durations(envelopes: DataFrame, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
-    """Time from the first Shipped record to the first Delivered record not before it.
+def _deliveries(envelopes: DataFrame, rules: ExtractionRules) -> DataFrame:
+    """Per shipment: its first Shipped time and the first Delivered record not before it.
 
-    Copies cannot change a minimum, so no deduplication is needed. The join
-    of Delivered records to their shipment's shipped time may meet a hot
-    tracking id; adaptive execution splits such a skewed join partition.
+    One pass over the log. Each shipment's Shipped and Delivered records are
+    ordered by time, a Shipped record first on equal times; a Delivered
+    record qualifies exactly when some Shipped record precedes it in that
+    order. The skew-proof running maximum of an is-Shipped flag tells, so a
+    hot tracking id is spread over many tasks, and no join is needed.
+    Copies cannot change a minimum, so no deduplication is needed either.
     """
-    recs = _parsed_copies(envelopes, rules).filter(F.col("tracking_id").isNotNull())
-    shipped = (
-        recs.filter(F.col("shipment_status") == "Shipped")
-        .groupBy("tracking_id")
-        .agg(F.min("timestamp").alias("shipped_at"))
+    recs = _parsed_copies(envelopes, rules).filter(
+        F.col("tracking_id").isNotNull() & F.col("shipment_status").isin("Shipped", "Delivered")
     )
-    delivered = recs.filter(F.col("shipment_status") == "Delivered").select("tracking_id", "timestamp")
-    joined = delivered.join(shipped, "tracking_id").filter(F.col("timestamp") >= F.col("shipped_at"))
-    return (
-        joined.groupBy("tracking_id")
-        .agg(F.min("shipped_at").alias("shipped_at"), F.min("timestamp").alias("delivered_at"))
-        .withColumn(
-            "duration_seconds",
-            ((F.unix_micros("delivered_at") - F.unix_micros("shipped_at")) / F.lit(1_000_000.0)).cast("double"),
-        )
+    flagged = recs.select(
+        "tracking_id",
+        "timestamp",
+        (F.col("shipment_status") == "Delivered").cast("int").alias("_wb_rank"),
+        (F.col("shipment_status") == "Shipped").cast("long").alias("_wb_shipped"),
+        "topic",
+        "partition",
+        "offset",
+        "carrier",
+    )
+    order = ["timestamp", "_wb_rank", "topic", "partition", "offset"]
+    scanned = with_running_max_before(
+        flagged, ["tracking_id"], order, "_wb_shipped", "_wb_seen", keep_cols=["carrier"]
+    )
+    qualifies = (F.col("_wb_rank") == 1) & (F.col("_wb_seen") == 1)
+    first_delivered = F.min_by(
+        F.struct("timestamp", "carrier"), F.when(qualifies, F.struct(*RECORD_ORDER))
+    )
+    return scanned.groupBy("tracking_id").agg(
+        F.min(F.when(F.col("_wb_shipped") == 1, F.col("timestamp"))).alias("shipped_at"),
+        first_delivered.alias("_wb_d"),
+        F.count_if(qualifies).alias("_wb_n"),
+    ).filter(F.col("_wb_n") > 0).drop("_wb_n")
+
+
+def delivery_durations(envelopes: DataFrame, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
+    """Time from the first Shipped record to the first Delivered record not before it."""
+    return _deliveries(envelopes, rules).select(
+        "tracking_id",
+        "shipped_at",
+        F.col("_wb_d.timestamp").alias("delivered_at"),
+        ((F.unix_micros("_wb_d.timestamp") - F.unix_micros("shipped_at")) / F.lit(1_000_000.0))
+        .cast("double")
+        .alias("duration_seconds"),
     )
 
 
@@ -186,26 +211,9 @@ def carrier_delivery_times(envelopes: DataFrame, rules: ExtractionRules = DEFAUL
     mean_seconds is exact; p50_seconds and p90_seconds come from
     ``percentile_approx`` sketches merged across tasks.
     """
-    recs = _parsed_copies(envelopes, rules).filter(F.col("tracking_id").isNotNull())
-    shipped = (
-        recs.filter(F.col("shipment_status") == "Shipped")
-        .groupBy("tracking_id")
-        .agg(F.min("timestamp").alias("shipped_at"))
-    )
-    delivered = recs.filter(F.col("shipment_status") == "Delivered").select(
-        "tracking_id", "timestamp", "carrier", "topic", "partition", "offset"
-    )
-    firsts = (
-        delivered.join(shipped, "tracking_id")
-        .filter(F.col("timestamp") >= F.col("shipped_at"))
-        .groupBy("tracking_id")
-        .agg(
-            F.min("shipped_at").alias("shipped_at"),
-            F.min_by(F.struct("timestamp", "carrier"), _order_struct()).alias("_wb_d"),
-        )
-    )
+    d = _deliveries(envelopes, rules)
     seconds = (F.unix_micros("_wb_d.timestamp") - F.unix_micros("shipped_at")) / F.lit(1_000_000.0)
-    per = firsts.select(F.col("_wb_d.carrier").alias("carrier"), seconds.alias("seconds"))
+    per = d.select(F.col("_wb_d.carrier").alias("carrier"), seconds.alias("seconds"))
     q = F.percentile_approx("seconds", [0.5, 0.9], accuracy)
     return per.groupBy("carrier").agg(
         F.count(F.lit(1)).cast("bigint").alias("shipments"),
