@@ -185,3 +185,16 @@ def test_write_reparsed_table_keeps_unchanged_rows(spark, scratch):
     assert (got[0].carrier, got[0].shipment_status, got[0].destination_code) == ("DHL", "Shipped", "US")
     assert got[0].loaded_at == dt.datetime(2026, 5, 1) and got[0].raw_message == rows[0][11]
     assert got[1].loaded_at == T0 and got[1].tracking_id is None and got[1].message_size_bytes == 14
+
+
+def test_offset_runs_and_merge(spark):
+    from waybill.streaming.loads import merge_runs, offset_runs
+
+    offsets = {("a", 0): [0, 1, 2, 5, 7, 8, 9, 12], ("a", 1): [3], ("b", 0): list(range(100)) + [150]}
+    rows = [(t, p, o) for (t, p), os_ in offsets.items() for o in os_ + os_[:2]]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long")
+    got = sorted(tuple(r) for r in offset_runs(df).collect())
+    assert got == [("a", 0, 0, 2), ("a", 0, 5, 5), ("a", 0, 7, 9), ("a", 0, 12, 12), ("a", 1, 3, 3), ("b", 0, 0, 99), ("b", 0, 150, 150)]
+    more = spark.createDataFrame([("a", 0, 3, 4), ("a", 0, 10, 10), ("b", 0, 200, 210)], "topic string, partition int, first_offset long, last_offset long")
+    merged = sorted(tuple(r) for r in merge_runs(offset_runs(df).unionByName(more)).collect())
+    assert merged == [("a", 0, 0, 5), ("a", 0, 7, 10), ("a", 0, 12, 12), ("a", 1, 3, 3), ("b", 0, 0, 99), ("b", 0, 150, 150), ("b", 0, 200, 210)]
