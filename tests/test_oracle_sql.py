@@ -1,7 +1,6 @@
 """Jobs whose result plain SQL can state agree with DuckDB running that SQL."""
 
 import datetime as dt
-import math
 import os
 
 import duckdb

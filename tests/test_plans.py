@@ -6,7 +6,6 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from waybill.operators.merge import load_summary, upsert_by_key
 from waybill.operators.records import dedup_by_offset, require_fields_strict, shipment_records
