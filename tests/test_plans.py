@@ -197,3 +197,26 @@ def test_offset_runs_and_merge(spark):
     more = spark.createDataFrame([("a", 0, 3, 4), ("a", 0, 10, 10), ("b", 0, 200, 210)], "topic string, partition int, first_offset long, last_offset long")
     merged = sorted(tuple(r) for r in merge_runs(offset_runs(df).unionByName(more)).collect())
     assert merged == [("a", 0, 0, 5), ("a", 0, 7, 10), ("a", 0, 12, 12), ("a", 1, 3, 3), ("b", 0, 0, 99), ("b", 0, 150, 150), ("b", 0, 200, 210)]
+
+
+def test_stream_merge_keeps_later_copy_only_for_rows_it_wrote(spark):
+    since = dt.datetime(2026, 4, 1)
+    early, late = dt.datetime(2026, 3, 1, 10), dt.datetime(2026, 3, 1, 11)
+
+    def row(offset, ingested, carrier, loaded):
+        return ("shipments", 0, offset, T0, ingested, None, None, carrier, None, None, None, "m", 1, loaded)
+
+    stored = spark.createDataFrame(
+        [
+            row(0, late, "DHL", dt.datetime(2026, 4, 5)),  # written by the stream, newer copy
+            row(1, late, "DHL", dt.datetime(2026, 3, 2)),  # loaded before the stream started
+            row(2, early, "DHL", dt.datetime(2026, 4, 5)),  # written by the stream, older copy
+        ],
+        SHIPMENT,
+    )
+    incoming = spark.createDataFrame([row(o, early if o < 2 else late, "COR", None)[:-1] for o in range(3)],
+                                     "topic string, partition_id int, kafka_offset long, kafka_timestamp timestamp, ingested_at timestamp, "
+                                     "tracking_id string, event_message string, carrier string, item_list string, destination_code string, "
+                                     "shipment_status string, raw_message string, message_size_bytes int")
+    out = {r.kafka_offset: r.carrier for r in loads.upsert_latest(stored, incoming, since, "2026-04-06T00:00:00Z").collect()}
+    assert out == {0: "DHL", 1: "COR", 2: "COR"}
