@@ -220,3 +220,13 @@ def test_stream_merge_keeps_later_copy_only_for_rows_it_wrote(spark):
                                      "shipment_status string, raw_message string, message_size_bytes int")
     out = {r.kafka_offset: r.carrier for r in loads.upsert_latest(stored, incoming, since, "2026-04-06T00:00:00Z").collect()}
     assert out == {0: "DHL", 1: "COR", 2: "COR"}
+
+
+def test_publish_of_no_events_writes_nothing(spark, scratch):
+    from waybill.plans.stream_jobs import keyed_json_publish
+    from waybill.schemas import SMOKE_EVENT
+
+    tables = os.path.join(scratch, "tables")
+    spark.createDataFrame([], SMOKE_EVENT).write.parquet(os.path.join(tables, "smoke_events.parquet"))
+    out = keyed_json_publish(spark, tables)
+    assert out.count() == 0 and out.columns == ["topic", "key", "value"]

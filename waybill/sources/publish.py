@@ -26,3 +26,12 @@ def publish_to_folder(records: DataFrame, topic: str, folder: str) -> None:
         return
     out = records.select(F.lit(topic).alias("topic"), "key", "value", F.current_timestamp().alias("timestamp"))
     out.write.mode("append").parquet(folder)
+
+
+def read_folder_topic(spark, folder: str) -> DataFrame:
+    """The records published to a stand-in topic folder; none if nothing was ever published."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], "topic string, key binary, value binary")
+    return spark.read.parquet(folder).select(*MESSAGE_LOG_COLUMNS)
