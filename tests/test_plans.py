@@ -230,3 +230,12 @@ def test_publish_of_no_events_writes_nothing(spark, scratch):
     spark.createDataFrame([], SMOKE_EVENT).write.parquet(os.path.join(tables, "smoke_events.parquet"))
     out = keyed_json_publish(spark, tables)
     assert out.count() == 0 and out.columns == ["topic", "key", "value"]
+
+
+def test_windowed_counts_of_an_empty_log(spark, scratch):
+    src = os.path.join(scratch, "log")
+    spark.createDataFrame([], ENVELOPE).write.parquet(src)
+    out = loads.CountsTable(spark, os.path.join(scratch, "counts"))
+    loads.start_windowed_status_counts(envelope_stream(spark, src), out, os.path.join(scratch, "ck")).awaitTermination()
+    counts = out.read()
+    assert counts.count() == 0 and counts.columns == ["window_start", "window_end", "shipment_status", "messages"]
