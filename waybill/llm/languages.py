@@ -74,9 +74,14 @@ def _kernel(present: np.ndarray, landmarks: np.ndarray, sizes: np.ndarray) -> np
 def train(texts: pa.Array, languages: list[str], landmarks: int = 96, ridge: float = 0.1, seed: int = 7) -> KernelModel:
     """Fit the regression on the first window of each text; landmarks are drawn evenly from the languages."""
     names = sorted(set(languages))
-    present, row, _ = _windows(texts)
-    picked = np.flatnonzero(np.diff(row, prepend=-1))
-    present, label = present[picked], np.array([names.index(languages[k]) for k in row[picked]])
+    parts, done = [(np.zeros((0, 1 << BITS), np.float32), np.zeros(0, np.int64))], 0
+    for batch in slices([pa.record_batch({"text": texts})], "text", limit=1 << 20):
+        present, row, _ = _windows(batch.column("text"))
+        picked = np.flatnonzero(np.diff(row, prepend=-1))
+        parts.append((present[picked], row[picked] + done))
+        done += batch.num_rows
+    present, row = (np.concatenate(x) for x in zip(*parts, strict=True))
+    label = np.array([names.index(languages[k]) for k in row], np.int64)
     order = np.random.default_rng(seed).permutation(len(label))
     chosen = np.concatenate([order[label[order] == k][: max(1, landmarks // len(names))] for k in range(len(names))]) if names else order
     marks = present[chosen]

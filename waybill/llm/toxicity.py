@@ -104,7 +104,7 @@ def _word_labels(features: np.ndarray, doc: np.ndarray, toxic: np.ndarray, purit
     out = np.zeros(features.shape[1], bool)
     share = min(max(toxic.mean(), 1e-9), 1 - 1e-9) if len(toxic) else 0.5
     for f in features:
-        pairs = np.unique(f * len(toxic) + doc)
+        pairs = np.unique(f.astype(np.int64) * len(toxic) + doc)
         kind, owner = pairs // len(toxic), pairs % len(toxic)
         bad = np.bincount(kind, toxic[owner], 1 << BITS)
         texts = np.maximum(np.bincount(kind, minlength=1 << BITS), 1)
@@ -115,17 +115,27 @@ def _word_labels(features: np.ndarray, doc: np.ndarray, toxic: np.ndarray, purit
     return out & toxic[doc]
 
 
-def _without_copies(texts: pa.Array, hashes: int = 4) -> np.ndarray:
-    """Rows that share no shingle minimum with an earlier row: near copies would make chance words look telling."""
-    s, first = shingles(split_words(texts), 5)
-    seen, kept = set(), []
-    for k in range(len(texts)):
-        own = s[first[k] : first[k + 1]]
-        marks = {(h, int(mix(own + np.uint64(h)).min())) for h in range(hashes)} if len(own) else set()
-        if marks and not marks & seen:
-            kept.append(k)
-        seen |= marks
-    return np.array(kept, np.int64)
+def _read(texts: pa.Array, hashes: int = 4) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features of all words, the number of words of each text, and the texts that are no copy of an earlier one.
+
+    Texts that share a shingle minimum with an earlier text are copies: they
+    would make chance words look telling.
+    """
+    features, counts, seen, kept = [], [], set(), []
+    for batch in slices([pa.record_batch({"text": texts})], "text"):
+        words = split_words(batch.column("text"))
+        features.append(_features(words).astype(np.int32))
+        counts.append(np.diff(words.first))
+        s, first = shingles(words, 5)
+        filled = np.flatnonzero(np.diff(first))
+        marks = [np.minimum.reduceat(mix(s + np.uint64(h)), first[filled]) for h in range(hashes)] if len(filled) else []
+        fresh = np.zeros(batch.num_rows, bool)
+        for k, own in zip(filled, zip(*marks, strict=True), strict=True):
+            own = set(enumerate(own))
+            fresh[k] = not own & seen
+            seen |= own
+        kept.append(fresh)
+    return np.concatenate(features, axis=1), np.concatenate(counts), np.concatenate(kept)
 
 
 def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 25, purity: float = 0.8, seed: int = 7) -> Crf:
@@ -134,19 +144,19 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 25, purity: float =
     Clean texts beyond three times the toxic ones only help to label words,
     not to fit weights. Without a toxic text every score is near zero.
     """
-    kept = _without_copies(texts)
-    texts, toxic = texts.take(pa.array(kept)), toxic[kept].astype(bool)
-    words = split_words(texts)
-    features = _features(words)
-    doc = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    toxic = toxic.astype(bool)
+    if not len(texts):
+        return Crf(np.zeros(1 << BITS, np.float32), -4.0, np.zeros((2, 2)))
+    features, counts, fresh = _read(texts)
+    features, toxic, counts = features[:, np.repeat(fresh, counts)], toxic[fresh], counts[fresh]
+    doc = np.repeat(np.arange(len(toxic)), counts)
     marked = _word_labels(features, doc, toxic, purity)
     clean = np.random.default_rng(seed).permutation(np.flatnonzero(~toxic))
-    used = np.zeros(len(texts), bool)
-    used[np.flatnonzero(toxic)] = True
+    used = toxic.copy()
     used[clean[: max(200, 3 * toxic.sum())]] = True
     keep = used[doc]
     features, y = features[:, keep], marked[keep].astype(np.float64)
-    first = np.concatenate([[0], np.cumsum(np.diff(words.first)[used])])[:-1]
+    first = np.concatenate([[0], np.cumsum(counts[used])])[:-1]
     crf = Crf(np.zeros(1 << BITS), -4.0, np.zeros((2, 2)))
     inner = np.ones(max(0, len(y) - 1), bool)
     inner[first[(first > 0) & (first < len(y))] - 1] = False
@@ -221,7 +231,7 @@ def without_toxic(docs: DataFrame, crf: Crf, threshold: float = 0.3) -> DataFram
     return docs.mapInArrow(run, docs.schema)
 
 
-def fit_toxicity(spark: SparkSession, sf_dir: str, max_rows: int = 5000, max_chars: int = 20_000) -> Crf:
+def fit_toxicity(spark: SparkSession, sf_dir: str, max_rows: int = 4000, max_chars: int = 20_000) -> Crf:
     """A field trained on at most ``max_rows`` labelled documents outside the held-out fold."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").where(~in_fold(4, 2))
     sample = labelled_sample(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), "toxic", max_rows, max_chars)
