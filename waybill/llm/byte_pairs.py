@@ -29,7 +29,7 @@ from waybill.llm.words import slices, span_hashes, text_bytes
 
 # The pre-token pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:

@@ -20,4 +20,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """
     marked = labels.select("doc_id", F.col(label).alias("label")).dropna().dropDuplicates(["doc_id"])
     texts = docs.select("doc_id", "text").where((F.length("text") > 0) & (F.length("text") <= max_chars))
-    return texts.join(marked, "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(max_rows).select("text", "label").toArrow()
+    # Only ids are shuffled to draw the sample; its bounded number of rows then picks the texts.
+    drawn = texts.select("doc_id").join(marked, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    picked = texts.join(F.broadcast(drawn.dropDuplicates(["doc_id"])), "doc_id")
+    return picked.orderBy(F.xxhash64("doc_id"), "text").limit(max_rows).select("text", "label").toArrow()

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 _FOLD = np.zeros(256, np.uint8)
 _FOLD[128:] = np.arange(128, 256)
@@ -29,7 +29,7 @@ def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n of the odd hash base and of its inverse modulo 2**64."""
     global _powers
     if len(_powers[0]) <= n:
-        size = 1 << int(n).bit_length()
+        size = n + n // 4
         grown = []
         for base in (_BASE, pow(_BASE, -1, 1 << 64)):
             p = np.full(size + 1, base, np.uint64)
