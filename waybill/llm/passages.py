@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.words import mix, shingles, slices, split_words, text_bytes
+from waybill.session import shared_folder
 
 PLACE_BITS = 24
+BITMAP_BITS = 24
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -105,6 +107,21 @@ def aligned_passages(own: np.ndarray, other: np.ndarray, shifts: list[int], widt
     return [(int(g[0]), int(g[-1]) + 1, int(max(0, source[g[0]]))) for g in np.split(hits, cuts)]
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` that may be among ``ids(doc_id)``, by a bitmap of fixed size, so that few others are shuffled."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << BITMAP_BITS)).cast("int")
+    wanted = np.zeros(1 << BITMAP_BITS, bool)
+    wanted[ids.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    bitmap = np.packbits(wanted, bitorder="little")
+
+    def run(batches):
+        for batch in batches:
+            at = batch.column("slot").to_numpy()
+            yield batch.filter(pa.array((bitmap[at >> 3] >> (at & 7) & 1).astype(bool))).drop_columns(["slot"])
+
+    return docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(run, docs.select("doc_id", "text").schema)
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, size: int, width: int, threshold: float) -> DataFrame:
     kind = texts.schema["doc_id"].dataType.simpleString()
 
@@ -145,6 +162,7 @@ def repeated_passages(docs: DataFrame, words: int = 50, size: int = 5, threshold
     at the threshold share at least ``agree`` of ``functions`` smallest
     hashes in 99.3 % of cases; equal passages share them all.
     """
+    shared_folder(docs.sparkSession)
     width = words - size + 1
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     windows = _windows(docs, size, width, functions)
@@ -153,7 +171,9 @@ def repeated_passages(docs: DataFrame, words: int = 50, size: int = 5, threshold
     met = windows.join(earliest.select("value", "source"), "value").where("source.doc_id < doc_id")
     met = met.select("doc_id", F.col("source.doc_id").alias("source_id"), (F.col("source.place") - F.col("place")).alias("shift"), F.pmod("value", F.lit(functions)).alias("function"))
     pairs = met.groupBy("doc_id", "source_id").agg(F.collect_set("shift").alias("shifts"), F.collect_set("function").alias("agreeing"))
-    return _verify(pairs.where(F.size("agreeing") >= agree).drop("agreeing"), docs, size, width, threshold)
+    pairs = pairs.where(F.size("agreeing") >= agree).drop("agreeing").checkpoint()
+    texts = _texts_of(docs, pairs.select("doc_id").union(pairs.select("source_id")))
+    return _verify(pairs, texts, size, width, threshold)
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

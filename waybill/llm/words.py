@@ -130,7 +130,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     if not len(h):
         return h, np.zeros(len(first), np.int64)
     rolled = np.zeros(len(h), np.uint64)
-    for k in range(size):
+    for k in range(min(size, len(h))):
         rolled[: len(h) - k] += h[k:] * np.uint64(pow(_BASE, k + 1, 1 << 64))
     valid = np.ones(len(h), bool)
     for k in range(1, size):
