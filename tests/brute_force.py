@@ -197,13 +197,6 @@ def parse_ts(s):
     return (local - off).replace(tzinfo=None)
 
 
-def _dupe_free(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def _reject(name):
     raise ValueError(f"not JSON: {name}")
 
@@ -213,7 +206,7 @@ def line_verdict(line):
     if line.strip(" \t\r\n\f\v") == "":
         return None
     try:
-        obj = json.loads(line, object_pairs_hook=_dupe_free, parse_constant=_reject)
+        obj = json.loads(line, parse_constant=_reject)
     except ValueError:
         return "malformed", None
     if not isinstance(obj, dict):

@@ -76,3 +76,13 @@ def test_verdicts_match_rules(spark):
             assert (g[2], g[3], g[4], g[5], g[6]) == (
                 obj["partition"], obj["offset"], obj["kafka_timestamp"], obj["ingested_at"], obj["message_value"]
             ), line
+
+
+def test_repeated_extra_fields_and_short_timestamps_are_accepted(spark):
+    """Made-up lines that are valid, if unusual."""
+    lines = [_with(kafka_timestamp=t) for t in ("2026-03-01T00:00Z", "2026-03-01T02:00:00+0200", "2026-03-01T02:00:00.000+02")]
+    lines.append(json.dumps(BASE)[:-1] + ', "extra": 1, "extra": 2}')
+    lines.append(_with(message_value="x" * 1_000_000))
+    found = validate_lines(spark.createDataFrame([(x,) for x in lines], "line string")).select("accepted", "kafka_timestamp").collect()
+    assert all(r.accepted for r in found)
+    assert len({r.kafka_timestamp for r in found[:3]}) == 1

@@ -15,8 +15,9 @@ at least one of them.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Timestamps are ISO-8601 text with a zone: Z or +hh:mm, fraction optional.
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
+# Timestamps are ISO-8601 text with a zone: Z, +hh:mm, +hhmm or +hh; seconds and fraction are optional.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS][XXX][XX][X]"
+ZONED = r"(Z|[+-]\d{2}(:?\d{2})?)$"
 
 REQUIRED = ["topic", "partition", "offset", "kafka_timestamp", "ingested_at", "message_value"]
 STRING_FIELDS = ["topic", "message_key", "message_value"]
@@ -54,7 +55,7 @@ def landing_line_columns(line: Column, prefix: str = "_wb_") -> list:
         fields[prefix + "n_" + name] = F.expr(f"try_variant_get({w1}, '$[0].{name}', 'bigint')")
     for name in TIMESTAMP_FIELDS:
         text = F.expr(f"try_variant_get({w1}, '$[0].{name}', 'string')")
-        fields[prefix + "ts_" + name] = F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))
+        fields[prefix + "ts_" + name] = F.try_to_timestamp(F.when(F.substring_index(text, "T", -1).rlike(ZONED), text), F.lit(TIMESTAMP_FORMAT))
     fields[prefix + "one"] = (
         F.col(w1).isNotNull()
         & F.col(w2).isNotNull()

@@ -48,15 +48,20 @@ def strip_nul(text) -> Column:
     return F.replace(_col(text), F.lit("\x00"), F.lit(""))
 
 
+def _null_if_empty(text) -> Column:
+    """NULL for ''; unlike ``nullif``, it holds the expression of ``text`` once."""
+    return F.get(F.filter(F.array(text), lambda v: v != ""), F.lit(0))
+
+
 def clean_text(span) -> Column:
     """Pipes to spaces, debris trimmed from both ends, space runs collapsed; '' is NULL."""
     s = F.translate(_col(span), "|", " ")
     s = F.btrim(s, F.lit(SPAN_DEBRIS))
     s = F.trim(F.regexp_replace(s, " +", " "))
-    return F.nullif(s, F.lit(""))
+    return _null_if_empty(s)
 
 
 def clean_items(span) -> Column:
     """clean_text, then one stray leading capital dropped (BGarden hose -> Garden hose)."""
     c = clean_text(span)
-    return F.nullif(F.trim(F.regexp_replace(c, LEADING_LENGTH_CAPITAL, "$1")), F.lit(""))
+    return _null_if_empty(F.trim(F.regexp_replace(c, LEADING_LENGTH_CAPITAL, "$1")))

@@ -99,7 +99,10 @@ def validate_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     unless ``keep_blank``: then they stay with ``blank`` true and NULL
     verdicts. ``parsed_ok`` means one JSON object whose present fields have
     their landing types; ``accepted`` additionally needs the required fields.
+    The session is set to accept repeated fields in JSON objects.
     """
+    # A field given twice is no reason to reject a line; the last one counts.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     blank = lj.is_blank(F.col("line"))
     staged = lines.withColumn("blank", blank) if keep_blank else lines.filter(~blank)
     line = F.when(~F.col("blank"), F.col("line")) if keep_blank else F.col("line")
