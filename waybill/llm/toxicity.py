@@ -47,6 +47,8 @@ def _chain(steps: np.ndarray, start: np.ndarray) -> np.ndarray:
     of all blocks side by side.
     """
     n = len(steps)
+    if not n:
+        return np.zeros((0, 2))
     size = max(1, int(n**0.5))
     blocks = -(-n // size)
     padded = np.broadcast_to(np.eye(2), (blocks * size, 2, 2)).copy()
