@@ -92,7 +92,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 "number": pa.array(np.arange(at, at + len(part), dtype=np.int32)),
                 "word": part,
                 "data": pa.nulls(len(part), pa.binary()),
-                "docs": pa.nulls(len(part), pa.list_(ids[0].type)),
+                "docs": pa.ListArray.from_arrays(pa.array(np.zeros(len(part) + 1, np.int32)), ids[0][:0]),
             })
         base = np.cumsum([0, *map(len, hashes)])
         order = np.concatenate([*sizes, *(number[a + r] for a, r in zip(base, runs, strict=False))]).astype(np.uint32)
