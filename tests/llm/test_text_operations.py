@@ -131,7 +131,9 @@ def test_classifiers_on_made_up_labels(docs, texts):
     field = toxicity.train(pa.array(clean + rude), np.array([0] * 150 + [1] * 40))
     scores, _ = toxicity._scores(field, split_words(pa.array(["you blockhead", clean[0], "", None])))
     for text in ("hello", "", None):
-        alone, p = toxicity._scores(field, split_words(pa.array([text], pa.string())))
+        words = split_words(pa.array([text], pa.string()))
+        alone, p = toxicity._scores(field, words)
+        assert not len(toxicity._spans(p, words, 0.5)[0])
         assert len(alone) == 1 and alone[0] < 0.5 and len(p) == (text == "hello")
     assert scores[0] > 0.3 > scores[1] and scores[2] == scores[3] == 0
     junk = [" ".join(w + "%%%" for w in _prose(rng, 60).split()) for _ in range(60)]

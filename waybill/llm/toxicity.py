@@ -187,7 +187,7 @@ def _spans(p: np.ndarray, words: Words, limit: float) -> tuple[np.ndarray, np.nd
     hit = np.flatnonzero(p >= limit)
     doc = np.searchsorted(words.first, hit, "right") - 1
     opens = np.flatnonzero(np.diff(hit, prepend=-2) + (np.diff(doc, prepend=-1) != 0) > 1)
-    closes = np.append(opens[1:], len(hit)) - 1
+    closes = np.append(opens[1:], len(hit))[: len(opens)] - 1
     base = words.offsets[doc[opens]] if len(hit) else doc
     top = np.maximum.reduceat(p[hit], opens) if len(hit) else p[hit]
     return doc[opens], words.starts[hit[opens]] - base, words.ends[hit[closes]] - base, top
