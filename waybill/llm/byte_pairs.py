@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from waybill.llm.words import slices, span_hashes, text_bytes
 
 # The pre-token pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 32 << 20
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -78,13 +79,29 @@ def pre_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, np.append(starts, len(data)), np.searchsorted(starts, offsets)
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compressed 32-bit numbers, their lowest bytes first."""
+    return zstandard.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 4).T).data, 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint32).reshape(-1)
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     """Rows of blocks: one per distinct pre-token, and one with the documents and their pre-tokens' numbers."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def rows(block, ids, sizes, hashes, words, runs):
         own, first, number = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-        words = pa.concat_arrays(words).take(pa.array(first))
+        base = np.cumsum([0, *map(len, hashes)])
+        order = np.concatenate([number[a + r] for a, r in zip(base, runs, strict=False)])
+        # Frequent words get small numbers, which compress well.
+        usual = np.argsort(-np.bincount(order, minlength=len(own)), kind="stable")
+        rank = np.empty(len(own), np.uint32)
+        rank[usual] = np.arange(len(own))
+        words = pa.concat_arrays(words).take(pa.array(first[usual]))
         for at in range(0, len(own), 1 << 16):
             part = words.slice(at, 1 << 16)
             yield pa.record_batch({
@@ -94,11 +111,10 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 "data": pa.nulls(len(part), pa.binary()),
                 "docs": pa.ListArray.from_arrays(pa.array(np.zeros(len(part) + 1, np.int32)), ids[0][:0]),
             })
-        base = np.cumsum([0, *map(len, hashes)])
-        order = np.concatenate([*sizes, *(number[a + r] for a, r in zip(base, runs, strict=False))]).astype(np.uint32)
+        plan = np.concatenate([*sizes, rank[order]]).astype(np.uint32)
         ids = pa.concat_arrays(ids)
         own = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)
-        yield pa.record_batch({"block": pa.array([block]), "number": pa.array([-1], pa.int32()), "word": pa.array([b"%x" % block]), "data": pa.array([order.tobytes()]), "docs": own})
+        yield pa.record_batch({"block": pa.array([block]), "number": pa.array([-1], pa.int32()), "word": pa.array([b"%x" % block]), "data": pa.array([_pack(plan)]), "docs": own})
 
     def run(batches):
         block, held, parts = TaskContext.get().partitionId() << 32, 0, []
@@ -145,7 +161,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         cells = table["data"].combine_chunks().take(pa.array(order))
         head = int(order[0])
         owners = table["docs"][head].values
-        plan = np.frombuffer(cells[0].as_py(), np.uint32)
+        plan = _unpack(cells[0].as_py())
         sizes, words = plan[: len(owners)].astype(np.int64), plan[len(owners) :]
         _, bounds, data = cells.buffers()
         bounds = np.frombuffer(bounds, np.int32)[cells.offset : cells.offset + len(cells) + 1].astype(np.int64)
