@@ -1,10 +1,10 @@
 """Byte-level BPE token ids for whole corpora, and the way back to text.
 
 Texts are split into pre-tokens. Documents are taken in blocks; a block sends
-each of its distinct pre-tokens, once, to the partition of that word, where
-every distinct word of the corpus is encoded once. The ids are joined back to
-the block by the word's number and reassembled by position. Words that occur
-everywhere cost one small row per block, however often they occur.
+each of its distinct pre-tokens, once, to the bucket of that word, where every
+distinct word of the corpus is encoded once. The ids are joined back to the
+block by the word's number and reassembled by position. Words that occur
+everywhere cost one entry per block, however often they occur.
 
 Token ids are packed as little-endian unsigned 32-bit integers.
 """
@@ -12,12 +12,11 @@ Token ids are packed as little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import base64
-from array import array
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 import zstandard
@@ -31,6 +30,9 @@ from waybill.llm.words import slices, span_hashes, text_bytes
 # The pre-token pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 32 << 20
+BUCKET_BITS = 12
+# Stands between packed words; no UTF-8 text holds this byte.
+BETWEEN = b"\xff"
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -90,31 +92,31 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
-    """Rows of blocks: one per distinct pre-token, and one with the documents and their pre-tokens' numbers."""
+    """Rows of blocks: one per word bucket with its distinct pre-tokens, and one with the documents and their pre-tokens' numbers."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def rows(block, ids, sizes, hashes, words, runs):
         own, first, number = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        words = pa.concat_arrays(words).take(pa.array(first)).to_pylist()
+        bucket = own >> np.uint64(64 - BUCKET_BITS)
+        cuts = np.flatnonzero(np.diff(bucket, prepend=~bucket[:1]) != 0)
+        ends = np.append(cuts[1:], len(own))[: len(cuts)]
         base = np.cumsum([0, *map(len, hashes)])
         order = np.concatenate([number[a + r] for a, r in zip(base, runs, strict=False)])
         # Frequent words get small numbers, which compress well.
         usual = np.argsort(-np.bincount(order, minlength=len(own)), kind="stable")
         rank = np.empty(len(own), np.uint32)
         rank[usual] = np.arange(len(own))
-        words = pa.concat_arrays(words).take(pa.array(first[usual]))
-        for at in range(0, len(own), 1 << 16):
-            part = words.slice(at, 1 << 16)
-            yield pa.record_batch({
-                "block": pa.array(np.full(len(part), block)),
-                "number": pa.array(np.arange(at, at + len(part), dtype=np.int32)),
-                "word": part,
-                "data": pa.nulls(len(part), pa.binary()),
-                "docs": pa.ListArray.from_arrays(pa.array(np.zeros(len(part) + 1, np.int32)), ids[0][:0]),
-            })
-        plan = np.concatenate([*sizes, rank[order]]).astype(np.uint32)
+        plan = np.concatenate([*sizes, rank[order], usual]).astype(np.uint32)
         ids = pa.concat_arrays(ids)
-        own = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)
-        yield pa.record_batch({"block": pa.array([block]), "number": pa.array([-1], pa.int32()), "word": pa.array([b"%x" % block]), "data": pa.array([_pack(plan)]), "docs": own})
+        yield pa.record_batch({
+            "block": pa.array(np.full(len(cuts) + 1, block)),
+            "bucket": pa.array([*bucket[cuts].tolist(), block % (1 << BUCKET_BITS)], pa.int32()),
+            "number": pa.array([*cuts.tolist(), -1], pa.int32()),
+            "size": pa.array([*(ends - cuts).tolist(), len(own)], pa.int32()),
+            "data": pa.array([*(zstandard.compress(BETWEEN.join(words[a:b]), 1) for a, b in zip(cuts, ends, strict=True)), _pack(plan)], pa.binary()),
+            "docs": pa.ListArray.from_arrays(pa.array([0] * (len(cuts) + 1) + [len(ids)], pa.int32()), ids),
+        })
 
     def run(batches):
         block, held, parts = TaskContext.get().partitionId() << 32, 0, []
@@ -133,7 +135,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
         if parts:
             yield from rows(block, *map(list, zip(*parts, strict=True)))
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"block long, number int, word binary, data binary, docs array<{kind}>")
+    return docs.select("doc_id", "text").mapInArrow(run, f"block long, bucket int, number int, size int, data binary, docs array<{kind}>")
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -146,28 +148,33 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def encode(batches):
         own = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        known, current = {}, None
         for batch in batches:
-            words = batch.column("word")
-            fresh = np.ones(len(words), bool)
-            fresh[1:] = pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
-            is_word = batch.column("number").to_numpy() >= 0
-            ids = [array("I", own.encode_ordinary(w.decode())).tobytes() for w in words.filter(pa.array(fresh)).to_pylist()]
-            data = pc.if_else(pa.array(is_word), pa.array(ids, pa.binary()).take(pa.array(np.cumsum(fresh) - 1)), batch.column("data"))
-            yield pa.record_batch({"block": batch.column("block"), "number": batch.column("number"), "data": data, "docs": batch.column("docs")})
+            out = []
+            for bucket, number, data in zip(*(batch.column(c).to_pylist() for c in ("bucket", "number", "data")), strict=True):
+                if number >= 0:
+                    if bucket != current:
+                        known, current = {}, bucket
+                    words = zstandard.decompress(data).split(BETWEEN)
+                    for word in words:
+                        if word not in known:
+                            known[word] = own.encode_ordinary(word.decode())
+                    cells = [known[word] for word in words]
+                    data = _pack(np.array([*map(len, cells), *chain.from_iterable(cells)], np.uint32))
+                out.append(data)
+            yield batch.drop_columns(["bucket", "data"]).append_column("data", pa.array(out, pa.binary()))
 
     def assemble(table: pa.Table) -> pa.Table:
-        number = table["number"].to_numpy()
-        order = np.argsort(number, kind="stable")
-        cells = table["data"].combine_chunks().take(pa.array(order))
-        head = int(order[0])
-        owners = table["docs"][head].values
-        plan = _unpack(cells[0].as_py())
-        sizes, words = plan[: len(owners)].astype(np.int64), plan[len(owners) :]
-        _, bounds, data = cells.buffers()
-        bounds = np.frombuffer(bounds, np.int32)[cells.offset : cells.offset + len(cells) + 1].astype(np.int64)
-        tokens = np.frombuffer(data, np.uint8)[: bounds[-1]][bounds[1] :].view(np.uint32) if len(cells) > 1 else np.zeros(0, np.uint32)
-        bounds = (bounds[1:] - bounds[1]) // 4
-        starts, counts = bounds[:-1][words], np.diff(bounds)[words]
+        order = np.argsort(table["number"].to_numpy())
+        head, *buckets = (_unpack(table["data"][int(k)].as_py()) for k in order)
+        owners, known = table["docs"][int(order[0])].values, table["size"].to_numpy()[order]
+        sizes, words, usual = np.split(head, [len(owners), len(head) - known[0]])
+        sizes = sizes.astype(np.int64)
+        none = np.zeros(0, np.uint32)
+        counts = np.concatenate([none, *(b[:n] for b, n in zip(buckets, known[1:], strict=True))]).astype(np.int64)
+        tokens = np.concatenate([none, *(b[n:] for b, n in zip(buckets, known[1:], strict=True))])
+        words = usual[words]
+        starts, counts = (np.cumsum(counts) - counts)[words], counts[words]
         ends = np.cumsum(counts)
         before = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])]
         out = [
@@ -176,8 +183,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         ]
         return pa.table({"doc_id": owners, "n_tokens": pa.array(np.diff(before)), "ids": pa.array(out, pa.binary())})
 
-    by_word = _blocks(docs).repartition("word").sortWithinPartitions("word")
-    return by_word.mapInArrow(encode, f"block long, number int, data binary, docs array<{kind}>").groupBy("block").applyInArrow(assemble, f"doc_id {kind}, n_tokens long, ids binary")
+    encoded = _blocks(docs).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode, f"block long, number int, size int, docs array<{kind}>, data binary")
+    return encoded.groupBy("block").applyInArrow(assemble, f"doc_id {kind}, n_tokens long, ids binary")
 
 
 def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids", text: str = "decoded") -> DataFrame:
