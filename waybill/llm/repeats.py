@@ -11,6 +11,8 @@ occurrences, and a group's occurrences outside its first document are removed.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ from waybill.llm.words import mix, slices, text_bytes
 
 KEY = 20
 BITMAP_BITS = 27
+BLOCK_ANCHORS = 1 << 21
 CHUNK_ROWS = 1 << 17
 
 
@@ -63,23 +66,70 @@ def _anchors(column: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     return data, offsets, at[cut], hashes[at[cut]], start[cut], start[last]
 
 
+def _whole_groups(batches: Iterable[pa.RecordBatch], key: str, enough: int) -> Iterator[pa.Table]:
+    """Tables of about ``enough`` rows from batches sorted by ``key``; rows of one key stay together."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= enough:
+            table = pa.Table.from_batches(held)
+            keys = table[key].to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1]))
+            if cut:
+                yield table.slice(0, cut)
+                held, rows = table.slice(cut).to_batches(), len(table) - cut
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
 def _shared_anchors(docs: DataFrame, length: int) -> np.ndarray:
-    """Bitmap of fixed size with the hashes of all anchors that occur in two documents."""
+    """Bitmap of fixed size with the hashes of all anchors that occur in two documents.
+
+    Only 48 bits of each hash are shuffled, packed by their first 16. A
+    chance match, or an anchor twice in repeated rows, only costs work later.
+    """
+
+    def packed(parts):
+        hashes = np.sort(np.concatenate(parts))
+        bucket = hashes >> np.uint64(48)
+        cuts = np.flatnonzero(np.diff(bucket, prepend=~bucket[:1]) != 0)
+        rest = ((hashes >> np.uint64(16)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+        bounds = pa.py_buffer((np.append(cuts, len(hashes)) * 4).astype(np.int32))
+        return pa.record_batch({"bucket": pa.array(bucket[cuts].astype(np.int32)), "hashes": pa.Array.from_buffers(pa.binary(), len(cuts), [None, bounds, pa.py_buffer(rest)])})
 
     def run(batches):
+        parts, held = [], 0
         for batch in slices(batches, "text"):
             _, offsets, at, hashes, _, _ = _anchors(batch.column("text"), length)
-            ids = batch.column("doc_id").to_numpy()[np.searchsorted(offsets, at, "right") - 1]
-            order = np.lexsort((ids, hashes))
-            hashes, ids = hashes[order], ids[order]
-            new = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0)
-            ends = np.append(new[1:], len(hashes))[: len(new)] - 1
-            yield pa.record_batch({"anchor": pa.array(hashes[new].view(np.int64)), "low": pa.array(ids[new]), "high": pa.array(ids[ends])})
-
-    found = docs.mapInArrow(run, "anchor long, low long, high long").groupBy("anchor").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    slot = F.shiftrightunsigned("anchor", 64 - BITMAP_BITS)
-    cells = found.where("low < high").select((slot / 32).cast("int").alias("cell"), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 32).cast("int")).alias("bit"))
-    cells = cells.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
+            row = np.searchsorted(offsets, at, "right") - 1
+            order = np.lexsort((row, hashes))
+            hashes, row = hashes[order], row[order]
+            # Each anchor once, or twice if two of these documents hold it.
+            new = np.diff(hashes, prepend=~hashes[:1]) != 0
+            start = np.flatnonzero(new)
+            ends = np.append(start[1:], len(hashes))[: len(start)] - 1
+            parts += [hashes[start], hashes[start][row[start] != row[ends]]]
+            held += len(start)
+            if held >= BLOCK_ANCHORS:
+                yield packed(parts)
+                parts, held = [], 0
+        if held:
+            yield packed(parts)
+
+    def shared(batches):
+        for table in _whole_groups(batches, "bucket", 1 << 12):
+            data, offsets = text_bytes(table["hashes"].combine_chunks())
+            hashes = np.repeat(table["bucket"].to_numpy().astype(np.uint64) << np.uint64(32), np.diff(offsets) // 4) | np.frombuffer(data.tobytes(), np.uint32)
+            hashes.sort()
+            slot = np.unique(hashes[1:][hashes[1:] == hashes[:-1]] >> np.uint64(48 - BITMAP_BITS))
+            cell = (slot >> np.uint64(5)).astype(np.int32)
+            opens = np.flatnonzero(np.diff(cell, prepend=-1))
+            bits = np.uint64(1) << (slot & np.uint64(31))
+            yield pa.record_batch({"cell": pa.array(cell[opens]), "bits": pa.array((np.bitwise_or.reduceat(bits, opens) if len(opens) else bits).astype(np.int64))})
+
+    found = docs.select("text").mapInArrow(run, "bucket int, hashes binary").repartition("bucket").sortWithinPartitions("bucket")
+    cells = found.mapInArrow(shared, "cell int, bits long").toArrow()
     bitmap = np.zeros(1 << (BITMAP_BITS - 5), np.uint32)
     bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy().astype(np.uint32)
     return bitmap
@@ -132,27 +182,30 @@ def _repeats(docs: DataFrame, length: int) -> DataFrame:
             kept = np.flatnonzero(bitmap[slot >> np.uint64(5)] >> (slot & np.uint64(31)).astype(np.uint32) & 1)
             at, first, last, hashes = at[kept], first[kept], last[kept], hashes[kept]
             row = np.searchsorted(offsets, at, "right") - 1
-            sizes = last + length - first
-            ends = np.cumsum(sizes)
-            text = data[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+            # The key itself is left out: equal anchors stand for equal keys.
+            pieces = np.stack([at - first, last + length - at - KEY], axis=1).reshape(-1)
+            opens = np.stack([first, at + KEY], axis=1).reshape(-1)
+            stops = np.cumsum(pieces)
+            text = data[np.repeat(opens - stops + pieces, pieces) + np.arange(stops[-1] if len(stops) else 0)]
+            ends = stops[1::2]
             yield pa.record_batch({
                 "anchor": pa.array(hashes.view(np.int64)),
                 "doc_id": batch.column("doc_id").take(pa.array(row)),
-                "place": pa.array(at - offsets[row]),
-                "first": pa.array((at - last).astype(np.int8)),
-                "last": pa.array((at - first).astype(np.int8)),
+                # Place of the anchor, and the smallest and largest distance before it, in one number.
+                "place": pa.array((at - offsets[row]) << 16 | (at - last) << 8 | (at - first)),
                 "text": pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(text)]),
             })
 
     def spans(table):
-        key, doc, place, first, last = (table[c].to_numpy() for c in ("anchor", "doc_id", "place", "first", "last"))
+        key, doc, place = (table[c].to_numpy() for c in ("anchor", "doc_id", "place"))
+        place, first, last = place >> 16, place >> 8 & 255, place & 255
         cells = table["text"].combine_chunks()
         data, offsets = text_bytes(cells.chunk(0) if isinstance(cells, pa.ChunkedArray) else cells)
         # Bytes outside the row's strings are never compared; any value does.
         middle = offsets[:-1] + last
         step = np.arange(reach)
         left = data[np.clip(middle[:, None] - 1 - step, 0, len(data) - 1)]
-        right = data[np.clip(middle[:, None] + KEY + step, 0, len(data) - 1)]
+        right = data[np.clip(middle[:, None] + step, 0, len(data) - 1)]
         left[step >= last[:, None]] = 0
         right[step >= (reach - first)[:, None]] = 0
         found = repeated_starts(key, doc, left, right, first, last)
@@ -162,21 +215,10 @@ def _repeats(docs: DataFrame, length: int) -> DataFrame:
         return pa.record_batch({"doc_id": pa.array(doc[row]), "start": pa.array(place[row] - far + 1), "end": pa.array(place[row] - near + length)})
 
     def run(batches):
-        held, rows = [], 0
-        for batch in batches:
-            held.append(batch)
-            rows += batch.num_rows
-            if rows >= CHUNK_ROWS:
-                table = pa.Table.from_batches(held)
-                keys = table["anchor"].to_numpy()
-                cut = int(np.searchsorted(keys, keys[-1]))
-                if cut:
-                    yield spans(table.slice(0, cut))
-                    held, rows = table.slice(cut).to_batches(), len(table) - cut
-        if rows:
-            yield spans(pa.Table.from_batches(held))
-
-    near = docs.mapInArrow(contexts, "anchor long, doc_id long, place long, first byte, last byte, text binary")
+        for table in _whole_groups(batches, "anchor", CHUNK_ROWS):
+            yield spans(table)
+
+    near = docs.mapInArrow(contexts, "anchor long, doc_id long, place long, text binary")
     return near.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "doc_id long, start long, end long")
 
 
