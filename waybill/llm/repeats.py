@@ -92,9 +92,9 @@ def _shared_anchors(docs: DataFrame, length: int) -> np.ndarray:
 
     def packed(parts):
         hashes = np.sort(np.concatenate(parts))
-        bucket = hashes >> np.uint64(48)
+        bucket = hashes >> np.uint64(32)
         cuts = np.flatnonzero(np.diff(bucket, prepend=~bucket[:1]) != 0)
-        rest = ((hashes >> np.uint64(16)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+        rest = hashes.astype(np.uint32)
         bounds = pa.py_buffer((np.append(cuts, len(hashes)) * 4).astype(np.int32))
         return pa.record_batch({"bucket": pa.array(bucket[cuts].astype(np.int32)), "hashes": pa.Array.from_buffers(pa.binary(), len(cuts), [None, bounds, pa.py_buffer(rest)])})
 
@@ -102,14 +102,14 @@ def _shared_anchors(docs: DataFrame, length: int) -> np.ndarray:
         parts, held = [], 0
         for batch in slices(batches, "text"):
             _, offsets, at, hashes, _, _ = _anchors(batch.column("text"), length)
-            row = np.searchsorted(offsets, at, "right") - 1
-            order = np.lexsort((row, hashes))
-            hashes, row = hashes[order], row[order]
-            # Each anchor once, or twice if two of these documents hold it.
-            new = np.diff(hashes, prepend=~hashes[:1]) != 0
-            start = np.flatnonzero(new)
+            # The low bits number the documents; one with an anchor is so long that a slice holds under 2**16 of them.
+            row = np.searchsorted(offsets, at, "right")
+            own = np.sort(hashes >> np.uint64(16) << np.uint64(16) | np.cumsum(np.diff(row, prepend=row[:1]) != 0).astype(np.uint64))
+            hashes = own >> np.uint64(16)
+            start = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0)
             ends = np.append(start[1:], len(hashes))[: len(start)] - 1
-            parts += [hashes[start], hashes[start][row[start] != row[ends]]]
+            # Each anchor once, or twice if two of these documents hold it.
+            parts += [hashes[start], hashes[start][own[start] != own[ends]]]
             held += len(start)
             if held >= BLOCK_ANCHORS:
                 yield packed(parts)
