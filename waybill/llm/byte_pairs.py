@@ -111,7 +111,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
         ids = pa.concat_arrays(ids)
         yield pa.record_batch({
             "block": pa.array(np.full(len(cuts) + 1, block)),
-            "bucket": pa.array([*bucket[cuts].tolist(), block % (1 << BUCKET_BITS)], pa.int32()),
+            "bucket": pa.array([*bucket[cuts].tolist(), (block + (block >> 32)) % (1 << BUCKET_BITS)], pa.int32()),
             "number": pa.array([*cuts.tolist(), -1], pa.int32()),
             "size": pa.array([*(ends - cuts).tolist(), len(own)], pa.int32()),
             "data": pa.array([*(zstandard.compress(BETWEEN.join(words[a:b]), 1) for a, b in zip(cuts, ends, strict=True)), _pack(plan)], pa.binary()),
