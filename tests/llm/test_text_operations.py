@@ -102,6 +102,15 @@ def test_contamination(spark, docs, empty, texts):
     assert contamination.contaminated_passages(empty, bench).count() == 0
 
 
+def test_contamination_finds_an_edited_copy_beside_a_whole_one(spark):
+    item = _prose(random.Random(21), 60).split()
+    edited = [f"{w}x" if k % 6 == 5 else w for k, w in enumerate(item)]
+    docs = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(edited))], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in contamination.contaminated_passages(docs, bench).collect()}
+    assert found.keys() == {1, 2} and found[1] == 1 and 0.6 < found[2] < 0.7
+
+
 def test_licences(spark, empty):
     rows = [(1, "Some text. Released under the MIT\nLicense. More."), (2, "the mit licence of nothing"), (3, None), (4, ""), (5, "x\nLicensed under the Apache License, Version 2.0.\ny")]
     found = licences.licence_statements(spark.createDataFrame(rows, "doc_id long, text string"))

@@ -2,8 +2,8 @@
 
 Word n-grams of the items seed the search: places in documents that share one
 are found with a bitmap of fixed size and kept with the words around them.
-Each item is then joined to them by the rarer half of its own n-grams, as
-counted over all documents, and Smith-Waterman alignment scores every pair.
+Each item is then joined to every one of them that shares an n-gram with it,
+and Smith-Waterman alignment scores every pair.
 """
 
 from __future__ import annotations
@@ -111,10 +111,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, size: int = 4,
     reach = (items.agg(F.max(F.length("words"))).first()[0] or 4) // 4
     regions = _regions(docs, np.packbits(bits, bitorder="little"), size, reach).checkpoint()
     hits = regions.select("doc_id", "first_word", F.explode("seeds").alias("seed"))
-    ranked = seeds.join(hits.groupBy("seed").agg(F.count("*").alias("uses")), "seed")
-    usual = ranked.groupBy("item_id").agg(F.percentile_approx("uses", 0.5).alias("usual"))
-    rare = ranked.join(usual, "item_id").where("uses <= usual").select("seed", "item_id")
-    pairs = hits.join(rare, "seed").select("doc_id", "first_word", "item_id").distinct()
+    pairs = hits.join(seeds, "seed").select("doc_id", "first_word", "item_id").distinct()
     pairs = pairs.join(regions.drop("seeds").dropDuplicates(["doc_id", "first_word", "region"]), ["doc_id", "first_word"]).join(items.select("item_id", "words"), "item_id")
     kinds = [df.schema[c].dataType.simpleString() for df, c in ((docs, "doc_id"), (benchmark, "item_id"))]
 
