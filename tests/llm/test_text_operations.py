@@ -118,6 +118,93 @@ def test_licences(spark, empty):
     assert licences.licence_statements(empty).count() == 0
 
 
+# Standard notices of the licences; holders and years are made up for the test.
+BSD = """Copyright (c) 2020, Example Works
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+AS_IS = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.'
+GNU = """# This {0} is free software{1} you can redistribute it and/or modify
+# it under the terms of the GNU {2} as published by
+# the Free Software Foundation{3} either version {4} of the License, or
+# (at your option) any later version.
+#
+# This {0} is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU {2} for more details."""
+CC = 'This work is licensed under a <a rel="license" href="http://creativecommons.org/licenses/{}/4.0/">Creative Commons {} 4.0 International License</a>.'
+NOTICES = [
+    ("MIT", "This project is released under the MIT License."),
+    ("MIT", """Copyright (c) 2020 Example Works
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED."""),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""),
+    ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0"),
+    ("GPL", "The tool is available under the GNU General Public License."),
+    ("GPL-2.0", GNU.format("program", ";", "General Public License", ";", "2")),
+    ("GPL-3.0", GNU.format("program", ":", "General Public License", ",", "3")),
+    ("GPL-3.0", "Available under GPLv3."),
+    ("LGPL-2.0", GNU.format("library", ";", "Library General Public License", ";", "2")),
+    ("LGPL-2.1", GNU.format("library", ";", "Lesser General Public License", ";", "2.1")),
+    ("LGPL-3.0", GNU.format("program", ":", "Lesser General Public License", ",", "3")),
+    ("AGPL-3.0", GNU.format("program", ":", "Affero General Public License", ",", "3")),
+    ("BSD-2-Clause", BSD + AS_IS),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-3-Clause", f"""{BSD}3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+{AS_IS}"""),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("EPL-1.0", """All rights reserved. This program and the accompanying materials
+are made available under the terms of the Eclipse Public License v1.0
+which accompanies this distribution."""),
+    ("EPL-2.0", """This program and the accompanying materials are made available under the
+terms of the Eclipse Public License v. 2.0 which is available at
+https://www.eclipse.org/legal/epl-2.0."""),
+    ("CC-BY-4.0", CC.format("by", "Attribution")),
+    ("CC-BY-SA-4.0", CC.format("by-sa", "Attribution-ShareAlike")),
+    ("CC-BY-NC-4.0", CC.format("by-nc", "Attribution-NonCommercial")),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+]
+
+
+def test_standard_notices_of_all_licences(spark):
+    denials = ["This text is not licensed under the MIT License.", "It isn't released under the GPL."]
+    rows = list(enumerate([text for _, text in NOTICES] + denials))
+    found = {r.doc_id: r.licences for r in licences.licence_statements(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {k: [licence] for k, (licence, _) in enumerate(NOTICES)}
+    assert {licence for licence, _ in NOTICES} == {licence for licence, _ in licences.RULES}
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(5)
     cells = rng.integers(-40, 40, (700, 20)).astype(float)
