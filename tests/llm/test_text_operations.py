@@ -76,12 +76,24 @@ def test_repeats_match_brute_force(docs, empty, texts):
 
 
 def test_near_copies(docs, empty):
-    got = {r.doc_id: (r.class_id, r.n_links) for r in near_copies.near_copy_classes(docs).collect()}
-    assert [got[k] for k in (11, 12, 13)] == [(11, 2), (11, 1), (11, 2)]
-    assert all(got[k] == (k, 0) for k in (*range(10), 14, 15, 16, 17)) and got[None] == (None, 0)
+    got = {r.doc_id: (r.class_id, r.class_size) for r in near_copies.near_copy_classes(docs).collect()}
+    assert [got[k] for k in (11, 12, 13)] == [(11, 3)] * 3
+    assert all(got[k] == (k, 1) for k in (*range(10), 14, 15, 16, 17)) and got[None] == (None, 0)
     assert near_copies.near_copy_classes(empty).count() == 0
 
 
+def test_near_copies_among_many_texts_on_one_template(spark):
+    rng = random.Random(8)
+    template, rows = _prose(rng, 200).split(), []
+    for k in range(200):
+        at = rng.randrange(180)
+        text = template[:at] + _prose(rng, 20).split() + template[at + 20 :]
+        twin = [f"{w}{k}" if n in (30, 90, 150) else w for n, w in enumerate(text)]
+        rows += [(k, " ".join(text)), (1000 + k, " ".join(twin))]
+    found = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [k for k in range(200) if found[k] != found[1000 + k]] == []
+
+
 def test_repeated_passages_are_cut(docs, empty, texts):
     found = passages.repeated_passages(docs)
     spans = {(r.doc_id, r.source_id) for r in found.collect()}
