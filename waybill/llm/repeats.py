@@ -11,14 +11,12 @@ occurrences, and a group's occurrences outside its first document are removed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.llm.words import mix, slices, text_bytes
+from waybill.llm.words import mix, slices, text_bytes, whole_groups
 
 KEY = 20
 BITMAP_BITS = 27
@@ -66,23 +64,6 @@ def _anchors(column: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     return data, offsets, at[cut], hashes[at[cut]], start[cut], start[last]
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], key: str, enough: int) -> Iterator[pa.Table]:
-    """Tables of about ``enough`` rows from batches sorted by ``key``; rows of one key stay together."""
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
-        if rows >= enough:
-            table = pa.Table.from_batches(held)
-            keys = table[key].to_numpy()
-            cut = int(np.searchsorted(keys, keys[-1]))
-            if cut:
-                yield table.slice(0, cut)
-                held, rows = table.slice(cut).to_batches(), len(table) - cut
-    if rows:
-        yield pa.Table.from_batches(held)
-
-
 def _shared_anchors(docs: DataFrame, length: int) -> np.ndarray:
     """Bitmap of fixed size with the hashes of all anchors that occur in two documents.
 
@@ -118,7 +99,7 @@ def _shared_anchors(docs: DataFrame, length: int) -> np.ndarray:
             yield packed(parts)
 
     def shared(batches):
-        for table in _whole_groups(batches, "bucket", 1 << 12):
+        for table in whole_groups(batches, "bucket", 1 << 12):
             data, offsets = text_bytes(table["hashes"].combine_chunks())
             hashes = np.repeat(table["bucket"].to_numpy().astype(np.uint64) << np.uint64(32), np.diff(offsets) // 4) | np.frombuffer(data.tobytes(), np.uint32)
             hashes.sort()
@@ -215,7 +196,7 @@ def _repeats(docs: DataFrame, length: int) -> DataFrame:
         return pa.record_batch({"doc_id": pa.array(doc[row]), "start": pa.array(place[row] - far + 1), "end": pa.array(place[row] - near + length)})
 
     def run(batches):
-        for table in _whole_groups(batches, "anchor", CHUNK_ROWS):
+        for table in whole_groups(batches, "anchor", CHUNK_ROWS):
             yield spans(table)
 
     near = docs.mapInArrow(contexts, "anchor long, doc_id long, place long, text binary")

@@ -64,6 +64,23 @@ def slices(batches: Iterable[pa.RecordBatch], *columns: str, limit: int = BATCH_
             start = stop
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, enough: int) -> Iterator[pa.Table]:
+    """Tables of about ``enough`` rows from batches sorted by ``key``; rows of one key stay together."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= enough:
+            table = pa.Table.from_batches(held)
+            keys = table[key].to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1]))
+            if cut:
+                yield table.slice(0, cut)
+                held, rows = table.slice(cut).to_batches(), len(table) - cut
+    if rows:
+        yield pa.Table.from_batches(held)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and the offsets of its rows; a null is empty."""
     column = pc.fill_null(column.cast(pa.large_binary()), b"")
@@ -101,9 +118,10 @@ def span_hashes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return _span_hashes(sums, bounds[:-1], bounds[1:])
 
 
-def split_words(column: pa.Array) -> Words:
+def split_words(column: pa.Array, fold: np.ndarray = _FOLD) -> Words:
+    """Words of a text column. ``fold`` maps each byte to the one it counts as, or to 0 if it is in no word."""
     data, offsets = text_bytes(column)
-    folded = _FOLD[data]
+    folded = fold[data]
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = folded != 0
     begins = inside[:-1].copy()
