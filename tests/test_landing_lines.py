@@ -3,6 +3,7 @@
 import json
 
 import brute_force as bf
+from pyspark.sql import functions as F
 from waybill.sources.landing import validate_lines
 
 BASE = {
@@ -86,3 +87,16 @@ def test_repeated_extra_fields_and_short_timestamps_are_accepted(spark):
     found = validate_lines(spark.createDataFrame([(x,) for x in lines], "line string")).select("accepted", "kafka_timestamp").collect()
     assert all(r.accepted for r in found)
     assert len({r.kafka_timestamp for r in found[:3]}) == 1
+
+
+def test_very_long_and_deeply_nested_lines_are_accepted(spark):
+    head, tail = json.dumps({**BASE, "message_value": "@"}).split("@")
+    made = {
+        "long text": F.concat(F.lit(head), F.repeat(F.lit("a"), 21_000_000), F.lit(tail)),
+        "nested": F.concat(F.lit(_with()[:-1] + ', "more": '), F.repeat(F.lit("["), 1100), F.repeat(F.lit("]"), 1100), F.lit("}")),
+        "cut off": F.concat(F.lit(head), F.repeat(F.lit("a"), 21_000_000)),
+    }
+    for name, line in made.items():
+        lines = spark.range(1).select(F.lit("f").alias("part_file"), F.lit(1).alias("line_no"), line.alias("line"))
+        found = validate_lines(lines).select("reason", F.length("message_value").alias("n")).first()
+        assert tuple(found) == {"long text": (None, 21_000_000), "nested": (None, len(BASE["message_value"])), "cut off": ("malformed", None)}[name]

@@ -4,6 +4,9 @@
                                --landing DIR --checkpoint DIR [--earliest] [--continuous]
     python -m waybill land     --log-files DIR --landing DIR --checkpoint DIR
     python -m waybill load     --landing DIR [--landing DIR ...] --table DIR [--initial PATH] [--quarantine DIR]
+    python -m waybill load-database --landing DIR [--landing DIR ...] --url jdbc:postgresql://HOST/DB --target TABLE
+                               --user U --password-file F --ca-file C [--quarantine DIR] [--dry-run]
+    python -m waybill publish  --events PATH --kafka-servers HOST:PORT --topic T --user U --password-file F --ca-file C
     python -m waybill compact  --landing DIR --output DIR
     python -m waybill report   NAME --tables DIR --output DIR
 
@@ -70,6 +73,18 @@ def main(argv=None) -> int:
     drain.add_argument("--initial")
     drain.add_argument("--quarantine")
 
+    database = sub.add_parser("load-database", help="load landing folders into a PostgreSQL table")
+    database.add_argument("--landing", action="append", required=True)
+    for flag in ("--url", "--target", "--user", "--password-file", "--ca-file"):
+        database.add_argument(flag, required=True)
+    database.add_argument("--quarantine")
+    database.add_argument("--dry-run", action="store_true", help="print the statements instead of connecting")
+
+    publish = sub.add_parser("publish", help="publish a table of events to a topic as keyed JSON records")
+    publish.add_argument("--events", required=True, help="Parquet table of event_id, source, message, sent_at")
+    for flag in ("--kafka-servers", "--topic", "--user", "--password-file", "--ca-file"):
+        publish.add_argument(flag, required=True)
+
     compact = sub.add_parser("compact", help="rewrite landing folders as one partitioned Parquet table")
     compact.add_argument("--landing", action="append", required=True)
     compact.add_argument("--output", required=True)
@@ -105,6 +120,24 @@ def main(argv=None) -> int:
                 spark, _source(spark, args), args.landing, args.checkpoint, table, quarantine=quarantine
             )
         print(report_)
+    elif args.command == "load-database":
+        from waybill.plans import load as plans
+        from waybill.sources.jdbc import connection_properties, staging_name
+
+        if args.dry_run:
+            for row in plans.database_load_statements(spark, args.landing, args.target, staging_name(args.target)).orderBy("step").collect():
+                print(f"-- {row.action}: {row.affected} rows\n{row.statement};")
+        else:
+            quarantine = plans.QuarantineTable(spark, args.quarantine) if args.quarantine else None
+            properties = connection_properties(args.user, _secret(args.password_file), args.ca_file)
+            print(plans.load_landing_to_database(spark, args.landing, args.url, args.target, properties, quarantine=quarantine))
+    elif args.command == "publish":
+        from waybill.functions.codec import encode_keyed_json
+        from waybill.sources.log import kafka_publish_options
+        from waybill.sources.publish import publish_to_kafka
+
+        options = kafka_publish_options(args.kafka_servers, args.topic, args.user, _secret(args.password_file), _secret(args.ca_file))
+        publish_to_kafka(encode_keyed_json(spark.read.parquet(args.events)), options)
     elif args.command == "compact":
         from waybill.plans import load as plans
         from waybill.sources.table import LandingTable

@@ -25,6 +25,15 @@ INT_FIELDS = ["partition", "message_size_bytes"]
 LONG_FIELDS = ["offset"]
 TIMESTAMP_FIELDS = ["kafka_timestamp", "ingested_at"]
 
+# Exact JSON, with strings and numbers of any length. Nesting is bounded by what a task's stack can hold.
+JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": "1200",
+}
+
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -64,8 +73,8 @@ def landing_line_columns(line: Column, prefix: str = "_wb_") -> list:
     )
     return [
         {
-            w1: F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))),
-            w2: F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}"))),
+            w1: F.from_json(F.concat(F.lit("["), line, F.lit("]")), "variant", JSON_OPTIONS),
+            w2: F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), "variant", JSON_OPTIONS),
         },
         fields,
     ]

@@ -38,27 +38,25 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     It is the session's ``spark.checkpoint.dir``. Only a local session
-    without one gets a fresh temporary folder, set as its checkpoint dir; on
+    without one gets a fresh temporary folder as its checkpoint folder; on
     a cluster an unset value is an error, since executors cannot share a
     machine-local folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="waybill-"))
         configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
-    folder = tempfile.mkdtemp(prefix="waybill-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return configured.rstrip("/")
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one job run."""
     base = shared_folder(spark)
     path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+    if path.startswith("file:"):
+        path = "/" + path.removeprefix("file:").lstrip("/")
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
