@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from waybill.operators.ordered import with_previous, with_running_max_before
+from waybill.operators.ordered import with_previous, with_run_number, with_running_max_before
 
 
 def _rows(n=3000, seed=7):
@@ -63,3 +63,19 @@ def test_scans_stay_exact_on_shuffled_input_and_share_one_exchange(spark):
     out.collect()
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "isFinalPlan=true" in plan and "ReusedExchange" in plan
+
+
+def test_run_numbers_match_brute_force(spark):
+    """Few values, so that runs cross partition edges; one partition's edge falls inside a run, others between two."""
+    rng = random.Random(3)
+    rows = [("hot" if rng.random() < 0.6 else rng.choice(["a", None]), i, rng.choice("xy" if i % 900 < 500 else "x")) for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, o int, v string")
+    want, last = {}, {}
+    for g, o, v in rows:
+        before, number = last.get(g, (None, 0))
+        last[g] = (v, number + (v != before))
+        want[o] = last[g][1]
+    for parts in (1, 13, 400):
+        got = {r.o: r.n for r in with_run_number(df, ["g"], ["o"], ["v"], "n", num_partitions=parts).collect()}
+        assert got == want
+    assert with_run_number(df.limit(0), ["g"], ["o"], ["v"], "n").count() == 0

@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from waybill.functions.avro_record import writer_schemas
 from waybill.operators.payloads import avro_payload_decode, item_child_rows
 from waybill.schemas import ENVELOPE
 
@@ -76,9 +77,14 @@ def log(spark):
     return spark.createDataFrame(rows, ENVELOPE)
 
 
-def test_decode_round_trip(log):
-    got = {(r.partition, r.offset): r for r in avro_payload_decode(log).collect()}
-    assert len(avro_payload_decode(log).collect()) == len(RECORDS) + 7
+@pytest.fixture(scope="module")
+def schemas(spark, data_root):
+    return writer_schemas(spark.read.parquet(os.path.join(data_root, "sf0.001", "payload_schemas.parquet")))
+
+
+def test_decode_round_trip(log, schemas):
+    got = {(r.partition, r.offset): r for r in avro_payload_decode(log, schemas).collect()}
+    assert len(avro_payload_decode(log, schemas).collect()) == len(RECORDS) + 7
     for i, (version, t, e, c, items, d, s, *_rest) in enumerate(RECORDS):
         r = got[(0, i)]
         assert (r.schema_version, r.tracking_id, r.event_message, r.carrier, list(r.items), r.destination_code, r.shipment_status, r.decode_error) == (
@@ -89,8 +95,8 @@ def test_decode_round_trip(log):
     assert all(got[(1, j)].tracking_id is None for j in range(6))
 
 
-def test_item_child_rows(log):
-    rows = item_child_rows(log).collect()
+def test_item_child_rows(log, schemas):
+    rows = item_child_rows(log, schemas).collect()
     by_rec = {}
     for r in rows:
         by_rec.setdefault((r.partition, r.offset), []).append((r.item_index, r.item, r.source, r.tracking_id))
@@ -102,16 +108,34 @@ def test_item_child_rows(log):
     assert (1, 5) not in by_rec and (1, 4) not in by_rec
 
 
-def test_decode_agrees_with_text_rules_on_clean_binary_records(spark, data_root):
+def test_decode_agrees_with_text_rules_on_clean_binary_records(spark, data_root, schemas):
     """On real binary payloads the schema decode and the text rules find the same ids and carriers."""
     from waybill.operators.envelope import parse_shipments
 
     env = spark.read.parquet(os.path.join(data_root, "sf0.001", "envelopes.parquet"))
     key = ["topic", "partition", "offset"]
-    dec = avro_payload_decode(env).filter("decode_error is null").selectExpr(*key, "tracking_id as d_tracking", "carrier as d_carrier")
+    dec = avro_payload_decode(env, schemas).filter("decode_error is null").selectExpr(*key, "tracking_id as d_tracking", "carrier as d_carrier")
     txt = parse_shipments(env).selectExpr(*key, "carrier as t_carrier")
     joined = dec.join(txt, key).dropDuplicates(key).collect()
     assert joined
     known = [r for r in joined if r.d_carrier in ("USPS", "DHL", "COR", "EXPRESS_POST")]
     agree = sum(r.d_carrier == r.t_carrier for r in known)
     assert known and agree / len(known) > 0.95
+
+
+def test_records_of_any_supported_schema_and_damaged_ones(spark):
+    """A made-up schema with numbers, optional and nested lists; and every cut and bit flip of a record ends in an answer."""
+    fields = [
+        {"name": "weight", "type": "long"},
+        {"name": "items", "type": ["null", {"type": "array", "items": ["null", "string"]}]},
+        {"name": "sizes", "type": {"type": "array", "items": {"type": "array", "items": "int"}}},
+        {"name": "carrier", "type": {"type": "string", "logicalType": "code"}},
+    ]
+    body = _zz(-(2**62)) + _zz(1) + _zz(2) + _zz(0) + _zz(1) + _str("é") + _zz(0) + _zz(1) + _zz(2) + _zz(5) + _zz(6) + _zz(0) + _zz(0) + _str("DHL")
+    good = b"\x00\x00\x00\x00\x09" + body
+    damaged = [good[:k] for k in range(5, len(good))] + [good[:k] + bytes([good[k] ^ 255]) + good[k + 1 :] for k in range(5, len(good))]
+    log = spark.createDataFrame([("t", 0, k, v) for k, v in enumerate([good, *damaged])], "topic string, partition int, offset long, value binary")
+    rows = {r.offset: r for r in avro_payload_decode(log, {9: fields}).collect()}
+    assert (rows[0].schema_version, rows[0]["items"], rows[0].carrier, rows[0].decode_error) == (9, [None, "é"], "DHL", None)
+    assert len(rows) == len(damaged) + 1 and all(rows[k].decode_error for k in range(1, len(good) - 4))
+    assert avro_payload_decode(log, {}).where("decode_error = 'unknown_schema_version'").count() == len(rows)

@@ -2,42 +2,25 @@
 
 Binary payloads are framed as: one zero byte, a 4-byte big-endian schema
 version, then an Avro binary record written with that version's schema.
-``decode_payload`` reads the record field by field, so values are exact
-(an item name may contain any byte, a length that happens to be printable
-is not mistaken for text), unlike the text rules.
+Reading the record field by field gives exact values (an item name may
+contain any byte, a length that happens to be printable is not mistaken for
+text), unlike the text rules.
 
 The Avro SQL functions are not part of core Spark, so decoding runs as an
-Arrow-batched pandas UDF: Spark partitions the work, and a small per-row
-reader walks each record. Supported types are those the writer schemas
-use: string, long/int, array of string, and a union with null.
+Arrow function: the same field of all payloads in a batch is read at once.
+Supported types are those shipment schemas use: string, long, int, arrays of
+these, and unions with null.
 """
 
-import pandas as pd
-from pyspark.sql import Column
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Writer schemas of the shipment payload, by schema version.
-WRITER_SCHEMAS = {
-    1: """{"type": "record", "name": "ShipmentEvent", "fields": [
-          {"name": "tracking_id", "type": "string"},
-          {"name": "event_message", "type": "string"},
-          {"name": "carrier", "type": "string"},
-          {"name": "items", "type": {"type": "array", "items": "string"}},
-          {"name": "destination_code", "type": "string"},
-          {"name": "shipment_status", "type": "string"}]}""",
-    2: """{"type": "record", "name": "ShipmentEvent", "fields": [
-          {"name": "tracking_id", "type": "string"},
-          {"name": "event_message", "type": "string"},
-          {"name": "carrier", "type": "string"},
-          {"name": "items", "type": {"type": "array", "items": "string"}},
-          {"name": "destination_code", "type": ["null", "string"]},
-          {"name": "shipment_status", "type": "string"}]}""",
-}
-
 DECODED = T.StructType(
     [
-        T.StructField("schema_version", T.IntegerType()),
+        T.StructField("schema_version", T.LongType()),
         T.StructField("tracking_id", T.StringType()),
         T.StructField("event_message", T.StringType()),
         T.StructField("carrier", T.StringType()),
@@ -47,109 +30,153 @@ DECODED = T.StructType(
         T.StructField("decode_error", T.StringType()),
     ]
 )
-FIELD_NAMES = [f.name for f in DECODED.fields]
 
 
-def make_decoder(writer_schemas: dict):
-    """A function decoding one payload into a dict of DECODED fields.
+def writer_schemas(table: DataFrame) -> dict:
+    """Record fields by schema version, from a table of ``schema_version`` and ``schema`` (one row per version)."""
+    return {int(r["schema_version"]): json.loads(r["schema"])["fields"] for r in table.collect()}
+
+
+def make_decoder(schemas: dict):
+    """A function decoding an Arrow array of payloads into one of DECODED structs.
 
     Everything it needs is defined inside it, so Spark ships it to the
     executors by value and they need no import of this package.
     """
-    import json as _json
-
-    parsed = {v: _json.loads(text) for v, text in writer_schemas.items()}
-    names = list(FIELD_NAMES)
-
-    class Truncated(ValueError):
-        pass
-
-    def read_long(buf, pos):
-        shift = acc = 0
-        while True:
-            if pos >= len(buf):
-                raise Truncated("truncated number")
-            byte = buf[pos]
-            pos += 1
-            acc |= (byte & 0x7F) << shift
-            shift += 7
-            if not byte & 0x80:
-                return (acc >> 1) ^ -(acc & 1), pos
-            if shift > 63:
-                raise ValueError("number too long")
-
-    def read(schema, buf, pos):
-        if schema in ("long", "int"):
-            return read_long(buf, pos)
-        if schema == "string":
-            n, pos = read_long(buf, pos)
-            if n < 0 or pos + n > len(buf):
-                raise Truncated("bad string length")
-            return buf[pos : pos + n].decode("utf-8", "replace"), pos + n
-        if schema == "null":
-            return None, pos
-        if isinstance(schema, list):
-            branch, pos = read_long(buf, pos)
-            if not 0 <= branch < len(schema):
-                raise ValueError("bad union branch")
-            return read(schema[branch], buf, pos)
-        if isinstance(schema, dict) and schema.get("type") == "array":
-            out = []
-            while True:
-                count, pos = read_long(buf, pos)
-                if count == 0:
-                    return out, pos
-                if count < 0:
-                    count = -count
-                    _, pos = read_long(buf, pos)  # block size in bytes
-                for _ in range(count):
-                    item, pos = read(schema["items"], buf, pos)
-                    out.append(item)
-        raise ValueError(f"unsupported schema {schema!r}")
-
-    def decode(buf):
-        row = dict.fromkeys(names)
-        if buf is None:
-            row["decode_error"] = "null_payload"
-            return row
-        buf = bytes(buf)
-        if len(buf) < 5 or buf[0] != 0:
-            row["decode_error"] = "not_binary"
-            return row
-        version = int.from_bytes(buf[1:5], "big")
-        schema = parsed.get(version)
-        if schema is None:
-            row["decode_error"] = "unknown_schema_version"
-            return row
-        row["schema_version"] = version
-        pos, values = 5, {}
-        try:
-            for f in schema["fields"]:
-                values[f["name"]], pos = read(f["type"], buf, pos)
-        except ValueError as exc:
-            row["decode_error"] = "truncated" if isinstance(exc, Truncated) else "malformed"
-            return row
-        if pos != len(buf):
-            row["decode_error"] = "trailing_bytes"
-            return row
-        row.update(values)
-        return row
 
+    def decode(values):
+        import numpy as np
+        import pyarrow as pa
+
+        column = values.cast(pa.large_binary()).fill_null(b"")
+        offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+        data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
+        place, end = offsets[:-1].copy(), offsets[1:]
+        error = np.full(len(values), None, object)
+
+        def fail(rows, reason):
+            rows = rows[np.equal(error[rows], None)]
+            error[rows] = reason
+
+        def read_long(rows):
+            """Zigzag numbers of variable length, one per row; 0 for a row that fails."""
+            out, live = np.zeros(len(rows), np.uint64), np.arange(len(rows))
+            for shift in range(0, 70, 7):
+                cut = place[rows[live]] >= end[rows[live]]
+                fail(rows[live[cut]], "truncated")
+                out[live[cut]] = 0
+                live = live[~cut]
+                byte = data[place[rows[live]]]
+                out[live] |= (byte & 127).astype(np.uint64) << np.uint64(shift)
+                place[rows[live]] += 1
+                live = live[byte > 127]
+                if not len(live):
+                    break
+            fail(rows[live], "malformed")
+            out[live] = 0
+            return (out >> np.uint64(1)).view(np.int64) ^ -(out & np.uint64(1)).view(np.int64)
+
+        def read_string(rows):
+            size = read_long(rows)
+            bad = (size < 0) | (size > end[rows] - place[rows])
+            fail(rows[bad], "truncated")
+            size[bad] = 0
+            start, stop = place[rows], np.cumsum(size)
+            place[rows] += size
+            cells = data[np.repeat(start - stop + size, size) + np.arange(size.sum())]
+            found = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(np.append(0, stop).astype(np.int32)), pa.py_buffer(cells)])
+            try:
+                return found.cast(pa.string())
+            except pa.ArrowInvalid:
+                return pa.array([x.decode("utf-8", "replace") for x in found.to_pylist()], pa.string())
+
+        def read_array(items, rows):
+            owner, parts, live = [rows[:0]], [read(items, rows[:0])], np.arange(len(rows))
+            while len(live):
+                left = read_long(rows[live])
+                sized = live[left < 0]
+                read_long(rows[sized])  # the block's size in bytes
+                left = np.abs(left)
+                # An item takes a byte at least.
+                over = left > end[rows[live]] - place[rows[live]]
+                fail(rows[live[over]], "truncated")
+                left[over] = 0
+                live, left = live[left > 0], left[left > 0]
+                unread = live
+                while len(unread):
+                    owner.append(unread)
+                    parts.append(read(items, rows[unread]))
+                    left = left - 1
+                    unread, left = unread[left > 0], left[left > 0]
+                    sound = np.equal(error[rows[unread]], None)
+                    unread, left = unread[sound], left[sound]
+                live = live[np.equal(error[rows[live]], None)]
+            owner = np.concatenate(owner)
+            order = np.argsort(owner, kind="stable")
+            bounds = np.searchsorted(owner[order], np.arange(len(rows) + 1)).astype(np.int32)
+            return pa.ListArray.from_arrays(pa.array(bounds), pa.concat_arrays(parts).take(pa.array(order)))
+
+        def placed(count, parts):
+            """One array of ``count`` values from (rows, values) pairs; null elsewhere."""
+            at = np.full(count, -1)
+            at[np.concatenate([rows for rows, _ in parts])] = np.arange(sum(len(rows) for rows, _ in parts))
+            return pa.concat_arrays([x for _, x in parts]).take(pa.array(at, mask=at < 0))
+
+        def read_union(branches, rows):
+            branch = read_long(rows)
+            fail(rows[(branch < 0) | (branch >= len(branches))], "malformed")
+            chosen = [(np.flatnonzero(branch == k), b) for k, b in enumerate(branches) if b != "null"]
+            return placed(len(rows), [(at, read(b, rows[at])) for at, b in chosen])
+
+        def read(kind, rows):
+            if kind == "string":
+                return read_string(rows)
+            if kind in ("long", "int"):
+                return pa.array(read_long(rows))
+            if isinstance(kind, list):
+                return read_union(kind, rows)
+            if isinstance(kind, dict) and kind.get("type") == "array":
+                return read_array(kind["items"], rows)
+            if isinstance(kind, dict) and isinstance(kind.get("type"), str) and kind["type"] in ("string", "long", "int"):
+                return read(kind["type"], rows)
+            raise ValueError(f"unsupported schema {kind!r}")
+
+        every = np.arange(len(values))
+        fail(every[values.is_null().to_numpy(zero_copy_only=False)], "null_payload")
+        framed = every[end - place >= 5]
+        framed = framed[data[place[framed]] == 0]
+        fail(np.setdiff1d(every, framed), "not_binary")
+        version = np.zeros(len(values), np.int64)
+        for k in range(1, 5):
+            version[framed] = version[framed] << 8 | data[place[framed] + k]
+        place[framed] += 5
+        fail(framed[~np.isin(version[framed], list(schemas))], "unknown_schema_version")
+        known = {}
+        for number, fields in schemas.items():
+            rows = framed[version[framed] == number]
+            for field in fields:
+                known.setdefault(field["name"], []).append((rows, read(field["type"], rows)))
+            fail(rows[place[rows] != end[rows]], "trailing_bytes")
+
+        failed = pa.array(~np.equal(error, None))
+        known_version = np.isin(version, list(schemas)) & np.isin(every, framed)
+        columns = [pa.array(version, mask=~known_version)]
+        for name, kind in zip(names, kinds, strict=True):
+            kind = pa.list_(pa.string()) if kind == "array" else pa.string()
+            found = placed(len(values), known[name]).cast(kind) if name in known and len(values) else pa.nulls(len(values), kind)
+            columns.append(pa.compute.if_else(failed, pa.scalar(None, kind), found))
+        return pa.StructArray.from_arrays([*columns, pa.array(error, pa.string())], all_names)
+
+    all_names = DECODED.fieldNames()
+    names, kinds = all_names[1:-1], [f.dataType.typeName() for f in DECODED.fields[1:-1]]
     return decode
 
 
-decode_payload = make_decoder(WRITER_SCHEMAS)
-
+def decoded_record(value_col, schemas: dict) -> Column:
+    """Struct column of the decoded record (see DECODED) for a binary payload column.
 
-def decoded_record(value_col, writer_schemas: dict = None) -> Column:
-    """Struct column of the decoded record (see DECODED) for a binary payload column."""
-    decode = make_decoder(writer_schemas or WRITER_SCHEMAS)
-    names = list(FIELD_NAMES)
-
-    def decode_batch(values: pd.Series) -> pd.DataFrame:
-        import pandas
-
-        return pandas.DataFrame([decode(v) for v in values], columns=names)
-
-    udf = F.pandas_udf(decode_batch, DECODED)
+    ``schemas`` holds the record fields of every schema version (see
+    ``writer_schemas``).
+    """
+    udf = F.arrow_udf(make_decoder(schemas), DECODED)
     return udf(F.col(value_col) if isinstance(value_col, str) else value_col)

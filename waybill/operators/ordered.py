@@ -48,24 +48,35 @@ def _sorted_parts(df, group_cols, order_cols, num_partitions, distinct):
     return parted, key
 
 
+def _row_comparer():
+    """A function telling where two lists of Arrow columns hold equal rows; NULL equals NULL.
+
+    It is made here, not defined in the module, so that Spark ships it to the
+    executors by value.
+    """
+
+    def same_rows(left, right, m):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        same = pa.array([True] * m)
+        for a, b in zip(left, right):
+            both_null = pc.and_(pc.is_null(a), pc.is_null(b))
+            same = pc.and_(same, pc.or_(pc.fill_null(pc.equal(a, b), False), both_null))
+        return same
+
+    return same_rows
+
+
 def _previous_rows_fn(group_cols, value_cols):
     # Everything the Arrow pass needs is defined inside it, so Spark ships it
     # to the executors by value and they need no import of this package.
+    same_rows = _row_comparer()
+
     def run(batches):
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        def _same_group(pa, pc, prev_cols, cur_cols, m):
-            same = None
-            for prev, cur in zip(prev_cols, cur_cols):
-                eq = pc.fill_null(pc.equal(prev, cur), False)
-                both_null = pc.and_(pc.is_null(prev), pc.is_null(cur))
-                eq = pc.or_(eq, both_null)
-                same = eq if same is None else pc.and_(same, eq)
-            if same is None:
-                same = pa.array([True] * m)
-            return same
-
         carry = None
         for batch in batches:
             m = batch.num_rows
@@ -77,8 +88,8 @@ def _previous_rows_fn(group_cols, value_cols):
                 head = carry[name] if carry is not None else pa.nulls(1, arr.type)
                 return pa.concat_arrays([head, arr.slice(0, m - 1)])
 
-            same = _same_group(
-                pa, pc, [shifted(g) for g in group_cols], [batch.column(g) for g in group_cols], m
+            same = same_rows(
+                [shifted(g) for g in group_cols], [batch.column(g) for g in group_cols], m
             )
             first = pa.array([carry is None] + [False] * (m - 1))
             same = pc.and_(same, pc.invert(first))
@@ -150,23 +161,14 @@ def with_previous(
 
 
 def _running_max_fn(group_cols, value_col):
+    same_rows = _row_comparer()
+
     def run(batches):
         import numpy as np
         import pandas as pd
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        def _same_group(pa, pc, prev_cols, cur_cols, m):
-            same = None
-            for prev, cur in zip(prev_cols, cur_cols):
-                eq = pc.fill_null(pc.equal(prev, cur), False)
-                both_null = pc.and_(pc.is_null(prev), pc.is_null(cur))
-                eq = pc.or_(eq, both_null)
-                same = eq if same is None else pc.and_(same, eq)
-            if same is None:
-                same = pa.array([True] * m)
-            return same
-
         carry = None  # last row's group columns, as length-1 arrays
         carry_max = None  # running max of that group so far
         for batch in batches:
@@ -180,8 +182,8 @@ def _running_max_fn(group_cols, value_col):
                 return pa.concat_arrays([head, arr.slice(0, m - 1)])
 
             same = np.array(
-                _same_group(
-                    pa, pc, [shifted(g) for g in group_cols], [batch.column(g) for g in group_cols], m
+                same_rows(
+                    [shifted(g) for g in group_cols], [batch.column(g) for g in group_cols], m
                 ).to_numpy(zero_copy_only=False),
                 dtype=bool,
             )
@@ -267,3 +269,77 @@ def with_running_max_before(
     else:
         combined = combined.cast(value_type)
     return joined.withColumn(out_col, combined).drop("_wb_pe", "_wb_before", "_wb_part")
+
+
+def _run_numbers_fn(group_cols, value_cols):
+    same_rows = _row_comparer()
+
+    def run(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        last = None  # last row's columns, as length-1 arrays
+        run_before, in_head = 0, True
+        for batch in batches:
+            m = batch.num_rows
+            if m == 0:
+                continue
+
+            def same(names):
+                columns = [batch.column(n) for n in names]
+                heads = [last[n] if last is not None else batch.column(n).slice(0, 1) for n in names]
+                shifted = [pa.concat_arrays([h, c.slice(0, m - 1)]) for h, c in zip(heads, columns)]
+                return same_rows(shifted, columns, m).to_numpy(zero_copy_only=False).astype(bool)
+
+            same_group = same(group_cols)
+            changes = np.cumsum(same_group & ~same(value_cols))
+            # Changes up to the start of each row's group don't count for it.
+            starts = np.maximum.accumulate(np.where(same_group, -1, np.arange(m)))
+            number = np.where(starts < 0, changes + run_before, changes - changes[starts])
+            head = (starts < 0) & in_head
+            last = {n: batch.column(n).slice(m - 1, 1) for n in [*group_cols, *value_cols]}
+            run_before, in_head = int(number[-1]), bool(head[-1])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(number), pa.array(head)], names=[*batch.schema.names, "_wb_run", "_wb_head"]
+            )
+
+    return run
+
+
+def with_run_number(df: DataFrame, group_cols, order_cols, value_cols, out_col: str, num_partitions: int = None) -> DataFrame:
+    """Add ``out_col``: which run of equal ``value_cols`` the row is in, from 1, in the order of its group.
+
+    Runs are numbered within each range partition first. A group that goes on
+    in further partitions then adds up the runs of the earlier ones: prefix
+    sums over the edge table, which has one row per partition.
+    """
+    group_cols, order_cols, value_cols = list(group_cols), list(order_cols), list(value_cols)
+    needed = list(dict.fromkeys(group_cols + order_cols + value_cols))
+    parted, key = _sorted_parts(df.select(*needed), group_cols, order_cols, num_partitions, False)
+    out_schema = T.StructType(
+        [*parted.schema.fields, T.StructField("_wb_run", T.LongType()), T.StructField("_wb_head", T.BooleanType())]
+    )
+    local = parted.mapInArrow(_run_numbers_fn(group_cols, value_cols), out_schema)
+
+    # Edges come from the Arrow pass's output so that both branches share one
+    # range exchange (see with_previous).
+    place, row = F.struct(*key), F.struct(F.struct(*group_cols).alias("g"), F.struct(*value_cols).alias("v"), "_wb_run", "_wb_head")
+    edges = local.groupBy("_wb_part").agg(F.min_by(row, place).alias("a"), F.max_by(row, place).alias("z"))
+    in_order = Window.orderBy("_wb_part")
+    edges = edges.withColumn("before", F.lag("z").over(in_order))
+    goes_on = F.coalesce(F.col("before.g").eqNullSafe(F.col("a.g")) & F.col("before").isNotNull(), F.lit(False))
+    # A run that is cut by the partition's edge is not a new one.
+    step = F.when(goes_on & ~F.col("before.v").eqNullSafe(F.col("a.v")), 1).otherwise(0)
+    # Partitions wholly within one group carry its count on; any other starts a new one.
+    carries = goes_on & F.col("z._wb_head")
+    edges = edges.select("_wb_part", "z", goes_on.alias("goes_on"), step.alias("step"), carries.alias("carries"))
+    edges = edges.withColumn("chain", F.sum(F.when(F.col("carries"), 0).otherwise(1)).over(in_order))
+    through = Window.partitionBy("chain").orderBy("_wb_part")
+    runs = F.col("z._wb_run") + F.when(F.col("carries"), F.col("step")).otherwise(0)
+    edges = edges.withColumn("end", F.sum(runs).over(through))
+    offsets = edges.select(
+        "_wb_part", F.when(F.col("goes_on"), F.lag("end").over(in_order) + F.col("step")).otherwise(0).alias("_wb_offset")
+    )
+    joined = local.join(F.broadcast(offsets), "_wb_part")
+    number = F.col("_wb_run") + F.when(F.col("_wb_head"), F.col("_wb_offset")).otherwise(0) + 1
+    return joined.withColumn(out_col, number).drop("_wb_run", "_wb_head", "_wb_part", "_wb_offset")

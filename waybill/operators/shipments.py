@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from waybill.functions import text as tx
 from waybill.functions.extract import DEFAULT_RULES, ExtractionRules, with_shipment_fields
 from waybill.operators.envelope import parsed_records
-from waybill.operators.ordered import with_previous, with_running_max_before
-from waybill.schemas import LOG_KEY, SHIPMENT_FIELDS
+from waybill.operators.ordered import with_previous, with_run_number, with_running_max_before
+from waybill.schemas import KEY, LOG_KEY, SHIPMENT_FIELDS
 
 # Records of one shipment are ordered by time, ties broken by log position.
 RECORD_ORDER = ["timestamp", "topic", "partition", "offset"]
@@ -239,3 +239,24 @@ def stale_shipments(envelopes: DataFrame, max_age_hours: float = 48.0, rules: Ex
     return current.filter(~closed).select(
         "tracking_id", "events", "shipment_status", "last_event_at", quiet.alias("hours_quiet")
     ).filter(F.col("hours_quiet") >= F.lit(max_age_hours))
+
+
+def shipment_status_history(stored: DataFrame) -> DataFrame:
+    """One row per shipment and period in which its stored status stayed the same.
+
+    Periods count from 1 in the order of time and message key; ``valid_to``
+    is the start of the next one, NULL for the last. Rows without a tracking
+    id, status or time take no part. Periods are numbered by a scan that
+    splits a hot shipment over many tasks; all later steps are keyed by
+    shipment and period, so it stays split.
+    """
+    rows = stored.select("tracking_id", "shipment_status", "kafka_timestamp", *KEY)
+    rows = rows.dropna(subset=["tracking_id", "shipment_status", "kafka_timestamp"])
+    numbered = with_run_number(rows, ["tracking_id"], ["kafka_timestamp", *KEY], ["shipment_status"], "period")
+    periods = numbered.groupBy("tracking_id", F.col("period").cast("int").alias("period"), "shipment_status").agg(
+        F.min("kafka_timestamp").alias("valid_from"), F.count("*").alias("events")
+    )
+    following = periods.select("tracking_id", (F.col("period") - 1).alias("period"), F.col("valid_from").alias("valid_to"))
+    return periods.join(following, ["tracking_id", "period"], "left").select(
+        "tracking_id", "period", "shipment_status", "valid_from", "valid_to", "events"
+    )

@@ -12,9 +12,10 @@ Jobs that stamp times use a fixed clock so that reruns are reproducible.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.functions.avro_record import writer_schemas
 from waybill.functions.codec import encode_keyed_json as _encode_keyed_json
 from waybill.operators import envelope as env
-from waybill.operators import log_stats, payloads, reads, records, shipments
+from waybill.operators import log_stats, payloads, reads, reconcile, records, shipments
 from waybill.operators import merge as mg
 from waybill.operators.balance import spread
 from waybill.plans import load as ld
@@ -196,6 +197,11 @@ def ensure_target_table(spark, tables_dir):
     return ensure_parquet_table(spark, table_path(tables_dir, "shipment_events"))
 
 
+def reconcile_stages(spark, tables_dir):
+    accepted = lnd.accepted_rows(validated_lines(spark, tables_dir))
+    return reconcile.reconcile_stages(envelopes(spark, tables_dir), accepted, stored_table(spark, tables_dir))
+
+
 def reparse_backfill(spark, tables_dir):
     return ld.reparse_backfill(stored_for_reparse(spark, tables_dir))
 
@@ -286,6 +292,10 @@ def field_fill_counts(spark, tables_dir):
     return shipments.field_fill_counts(envelopes(spark, tables_dir))
 
 
+def shipment_status_history(spark, tables_dir):
+    return shipments.shipment_status_history(stored_table(spark, tables_dir))
+
+
 def landing_latency(spark, tables_dir):
     return log_stats.landing_latency(lnd.accepted_rows(validated_lines(spark, tables_dir)))
 
@@ -304,12 +314,20 @@ def partition_skew(spark, tables_dir):
 
 # -- payloads by record schema -------------------------------------------------------
 
+def payload_schemas(spark, tables_dir) -> dict:
+    return writer_schemas(read_table(spark, tables_dir, "payload_schemas"))
+
+
 def avro_payload_decode(spark, tables_dir):
-    return payloads.avro_payload_decode(envelopes(spark, tables_dir))
+    return payloads.avro_payload_decode(envelopes(spark, tables_dir), payload_schemas(spark, tables_dir))
 
 
 def item_child_rows(spark, tables_dir):
-    return payloads.item_child_rows(envelopes(spark, tables_dir))
+    return payloads.item_child_rows(envelopes(spark, tables_dir), payload_schemas(spark, tables_dir))
+
+
+def extraction_accuracy(spark, tables_dir):
+    return payloads.extraction_accuracy(envelopes(spark, tables_dir), payload_schemas(spark, tables_dir))
 
 
 # -- outbound events ---------------------------------------------------------------------

@@ -65,6 +65,17 @@ SHIPMENT = T.StructType(
 )
 SHIPMENT_COLUMNS = [f.name for f in SHIPMENT.fields]
 
+# Shipments read by record schema: items are an array, and ``decoded`` is false where the text rules had to do.
+DECODED_SHIPMENT = T.StructType(
+    [
+        *SHIPMENT.fields[:4],
+        T.StructField("decoded", T.BooleanType()),
+        *[T.StructField(f, T.StringType()) for f in SHIPMENT_FIELDS[:3]],
+        T.StructField("items", T.ArrayType(T.StringType())),
+        *[T.StructField(f, T.StringType()) for f in SHIPMENT_FIELDS[4:]],
+    ]
+)
+
 # A shipment record before a load stamps it: the table without loaded_at.
 RECORD_COLUMNS = SHIPMENT_COLUMNS[:-1]
 
