@@ -179,7 +179,8 @@ def test_write_reparsed_table_keeps_unchanged_rows(spark, scratch):
     ]
     stored = spark.createDataFrame(rows, SHIPMENT)
     table = ShipmentTable(spark, os.path.join(scratch, "t"))
-    load.write_reparsed_table(stored, table, "2026-05-01T00:00:00Z")
+    table.publish(stored)
+    load.write_reparsed_table(table, "2026-05-01T00:00:00Z")
     got = {r.kafka_offset: r for r in table.read().collect()}
     assert (got[0].carrier, got[0].shipment_status, got[0].destination_code) == ("DHL", "Shipped", "US")
     assert got[0].loaded_at == dt.datetime(2026, 5, 1) and got[0].raw_message == rows[0][11]

@@ -20,8 +20,9 @@ from waybill.operators import merge as mg
 from waybill.operators.balance import spread
 from waybill.plans import load as ld
 from waybill.schemas import KEY, LOG_KEY
+from waybill.session import work_folder
 from waybill.sources import landing as lnd
-from waybill.sources.table import ensure_parquet_table
+from waybill.sources.table import ShipmentTable, ensure_parquet_table
 
 # Fixed clocks of a repeatable replay: when records were landed, and loaded.
 REPLAY_INGEST_CLOCK = "2026-04-01T00:00:00Z"
@@ -70,6 +71,11 @@ def stored_table(spark, tables_dir) -> DataFrame:
     return read_table(spark, tables_dir, "shipment_events")
 
 
+def working_table(spark, tables_dir, folder) -> ShipmentTable:
+    """A table in ``folder`` that starts out as the stored one, which is only read."""
+    return ShipmentTable(spark, f"{folder}/table", initial=table_path(tables_dir, "shipment_events"))
+
+
 def stored_for_reparse(spark, tables_dir) -> DataFrame:
     return spread(stored_table(spark, tables_dir), KEY)
 
@@ -145,8 +151,15 @@ def require_fields(spark, tables_dir):
     return records.require_fields(validated_lines(spark, tables_dir))
 
 
-def quarantine_rejects(spark, tables_dir):
-    return records.quarantine_rejects(validated_lines(spark, tables_dir))
+def quarantine_rejects(spark, tables_dir, clock=REPLAY_LOAD_CLOCK):
+    """Load the accepted lines into a copy of the stored table and set the rejected ones aside; the quarantine table."""
+    run = work_folder(spark, "quarantine")
+    validated = validated_lines(spark, tables_dir).checkpoint()
+    quarantine = ld.QuarantineTable(spark, f"{run}/quarantine")
+    quarantine.publish(records.quarantine_rejects(validated))
+    if not validated.where("accepted").isEmpty():
+        ld.merge_lines(validated, working_table(spark, tables_dir, run), clock)
+    return quarantine.read()
 
 
 def shipment_records(spark, tables_dir):
@@ -202,7 +215,9 @@ def reconcile_stages(spark, tables_dir):
     return reconcile.reconcile_stages(envelopes(spark, tables_dir), accepted, stored_table(spark, tables_dir))
 
 
-def reparse_backfill(spark, tables_dir):
+def reparse_backfill(spark, tables_dir, clock=REPLAY_LOAD_CLOCK):
+    """Write a copy of the stored table with its fields extracted anew; what changed, row by row."""
+    ld.write_reparsed_table(working_table(spark, tables_dir, work_folder(spark, "reparse")), clock)
     return ld.reparse_backfill(stored_for_reparse(spark, tables_dir))
 
 
