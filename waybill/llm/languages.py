@@ -72,28 +72,36 @@ def _kernel(present: np.ndarray, landmarks: np.ndarray, sizes: np.ndarray) -> np
 
 
 def train(texts: pa.Array, languages: list[str], landmarks: int = 96, ridge: float = 0.1, seed: int = 7) -> KernelModel:
-    """Fit the regression on the first window of each text; landmarks are drawn evenly from the languages."""
-    names = sorted(set(languages))
-    parts, done = [(np.zeros((0, 1 << BITS), np.float32), np.zeros(0, np.int64))], 0
-    for batch in slices([pa.record_batch({"text": texts})], "text", limit=1 << 20):
+    """Fit the regression on all windows of the texts, weighted so that each text of a language counts alike.
+
+    Landmarks are single windows, drawn evenly from the languages. Without
+    texts, the model knows no language.
+    """
+    names, rng = sorted(set(languages)), np.random.default_rng(seed)
+    if not names:
+        return KernelModel([], np.zeros((0, 1 << BITS), np.float32), np.zeros(0), np.zeros((0, 0), np.float32))
+    label = np.array([names.index(x) for x in languages])
+    order = rng.permutation(len(label))
+    chosen = np.concatenate([order[label[order] == k][: max(1, landmarks // len(names))] for k in range(len(names))])
+    marks = []
+    for batch in slices([pa.record_batch({"text": texts.take(pa.array(chosen))})], "text"):
         present, row, _ = _windows(batch.column("text"))
-        picked = np.flatnonzero(np.diff(row, prepend=-1))
-        parts.append((present[picked], row[picked] + done))
-        done += batch.num_rows
-    present, row = (np.concatenate(x) for x in zip(*parts, strict=True))
-    label = np.array([names.index(languages[k]) for k in row], np.int64)
-    order = np.random.default_rng(seed).permutation(len(label))
-    chosen = np.concatenate([order[label[order] == k][: max(1, landmarks // len(names))] for k in range(len(names))]) if names else order
-    marks = present[chosen]
+        first, count = np.unique(row, return_index=True, return_counts=True)[1:]
+        marks.append(present[first + rng.integers(count)])
+    marks = np.concatenate(marks)
     sizes = np.maximum(marks.sum(axis=1), 1)
     values, vectors = np.linalg.eigh(_kernel(marks, marks, sizes).astype(np.float64) + 1e-6 * np.eye(len(marks)))
     root = vectors / np.sqrt(np.maximum(values, 1e-6)) @ vectors.T
-    mapped = _kernel(present, marks, sizes) @ root
-    target = np.where(label[:, None] == np.arange(len(names)), 1.0, -1.0)
-    share = 1 / np.maximum(np.bincount(label, minlength=len(names)), 1)[label]
-    weighted = mapped * share[:, None]
-    weights = root @ np.linalg.solve(mapped.T @ weighted + ridge / len(marks) * np.eye(len(marks)), weighted.T @ target)
-    return KernelModel(names, marks, sizes, weights.astype(np.float32))
+    left, right = ridge / len(marks) * np.eye(len(marks)), np.zeros((len(marks), len(names)))
+    share = 1 / np.bincount(label)[label]
+    for batch in slices([pa.record_batch({"text": texts, "label": label, "share": share})], "text"):
+        present, row, length = _windows(batch.column("text"))
+        own, weight = (batch.column(c).to_numpy()[row] for c in ("label", "share"))
+        mapped = _kernel(present, marks, sizes) @ root
+        weighted = mapped * (weight * length / np.bincount(row, length)[row])[:, None]
+        left += mapped.T @ weighted
+        right += weighted.T @ np.where(own[:, None] == np.arange(len(names)), 1.0, -1.0)
+    return KernelModel(names, marks, sizes, (root @ np.linalg.solve(left, right)).astype(np.float32))
 
 
 def classify(docs: DataFrame, model: KernelModel) -> DataFrame:

@@ -13,14 +13,16 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_chars: int) -> pa.Table:
-    """Up to ``max_rows`` labelled texts of at most ``max_chars`` characters, in a fixed pseudo-random order.
+    """Up to ``max_rows`` labelled texts in a fixed pseudo-random order; of a longer text, a window of ``max_chars`` characters.
 
-    ``labels`` needs ``doc_id`` and the label column; rows with a null in
-    either, or without text, are left out.
+    Where the window lies follows from the document's id, so long texts teach
+    what stands in any part of them. ``labels`` needs ``doc_id`` and the label
+    column; rows with a null in either, or without text, are left out.
     """
     marked = labels.select("doc_id", F.col(label).alias("label")).dropna().dropDuplicates(["doc_id"])
-    texts = docs.select("doc_id", "text").where((F.length("text") > 0) & (F.length("text") <= max_chars))
+    texts = docs.select("doc_id", "text").where("text != ''")
     # Only ids are shuffled to draw the sample; its bounded number of rows then picks the texts.
     drawn = texts.select("doc_id").join(marked, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    picked = texts.join(F.broadcast(drawn.dropDuplicates(["doc_id"])), "doc_id")
+    start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - max_chars + 1, F.lit(1))) + 1
+    picked = texts.join(F.broadcast(drawn.dropDuplicates(["doc_id"])), "doc_id").withColumn("text", F.substring("text", start, F.lit(max_chars)))
     return picked.orderBy(F.xxhash64("doc_id"), "text").limit(max_rows).select("text", "label").toArrow()
