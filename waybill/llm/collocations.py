@@ -4,6 +4,9 @@ Phrases are counted size by size. A phrase can only be frequent if both
 phrases it gets by leaving out its first or last word are, so a bitmap of
 these keeps all others out of the count.
 
+What is left is counted twice: first by short fingerprints, which may only count
+too much, then exactly for the few phrases whose fingerprint is frequent.
+
 Occurrences are counted in quotient filters. A phrase is packed as the ids of
 its words, and an invertible permutation spreads its first id evenly: the top
 bits (the quotient) name the filter's bucket and are not stored, the rest (the
@@ -18,6 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +37,10 @@ _FOLD[list(b" \t" + BREAKS)] = 0
 _FOLD[0] = 32  # a zero byte is part of a word, and no word holds a blank
 _BREAKS = np.isin(np.arange(256), list(BREAKS))
 
+# Stored bytes of a fingerprint; with the bucket's bits they tell 50 bits and more apart.
+FINGERPRINT_BYTES = 5
 FILTER_PHRASES = 1 << 21
-MERGED_ROWS = 1 << 10
+MERGED_ROWS = 1 << 8
 MOST_BITMAP_BITS = 27
 
 
@@ -72,29 +78,36 @@ def _joined(columns: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndar
     return [c[opens] for c in columns], np.add.reduceat(counts[order], opens)
 
 
-def _counted(docs: DataFrame, size: int, least: int, bitmap: np.ndarray | None) -> DataFrame:
+def _counted(docs: DataFrame, size: int, least: int, shorter: np.ndarray | None, own: np.ndarray | None, exact: bool) -> DataFrame:
     """Phrases of ``size`` words that occur ``least`` times: ``key`` (the permuted first id), ``words`` (ids) and ``n``.
 
-    ``bitmap`` holds the keys of frequent phrases that are a word shorter.
+    ``shorter`` holds the keys of frequent phrases that are a word shorter,
+    ``own`` those of phrases to count. Unless ``exact``, only the first bytes
+    of keys are counted, and phrases that share them count as one.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Some dozens of buckets per partition, so that all have about the same load.
-    bits = min(24, max(8, math.ceil(math.log2(partitions)) + 6))
-    width = (64 - bits + 7) // 8
+    # Some buckets for each partition, so that all have about the same load.
+    bits = min(24, max(10, math.ceil(math.log2(partitions)) + 2))
+    width, held_columns = ((64 - bits + 7) // 8, size) if exact else (FINGERPRINT_BYTES, 1)
 
     def packed(parts):
         columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
         columns, counts = _joined(columns, np.ones(len(columns[0]), np.int64))
-        bucket = (columns[0] >> np.uint64(64 - bits)).astype(np.int32)
-        cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-        rows = np.stack(columns, axis=1).view(np.uint8).reshape(len(bucket), -1)
-        rows = np.concatenate([rows[:, :width], rows[:, 8:]], axis=1)
-        ends = np.append(cuts, len(bucket))
-
-        def cells(array):
-            return pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer((ends * (array.nbytes // len(array))).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(array))])
-
-        return pa.record_batch({"bucket": pa.array(bucket[cuts]), "phrases": cells(rows), "counts": cells(counts.astype(np.uint32))})
+        bucket = columns[0] >> np.uint64(64 - bits)
+        cuts = np.flatnonzero(np.diff(bucket, prepend=~bucket[:1]) != 0)
+        ends = np.append(cuts[1:], len(bucket))
+        rest = np.ascontiguousarray((columns[0] << np.uint64(bits)).view(np.uint8).reshape(-1, 8)[:, 8 - width :])
+        planes = [rest, *columns[1:], counts.astype(np.uint32)]
+        cells = [zstandard.compress(b"".join(x[a:b].tobytes() for x in planes), 1) for a, b in zip(cuts, ends, strict=True)]
+        return pa.record_batch({"bucket": pa.array(bucket[cuts].astype(np.int32)), "size": pa.array((ends - cuts).astype(np.int32)), "phrases": pa.array(cells, pa.binary())})
+
+    def unpacked(bucket, n, cell):
+        data = np.frombuffer(zstandard.decompress(cell), np.uint8)
+        first = np.zeros((n, 8), np.uint8)
+        first[:, 8 - width :] = data[: n * width].reshape(n, width)
+        first = first.view(np.uint64)[:, 0] >> np.uint64(bits) | np.uint64(bucket << (64 - bits))
+        others, counts = (np.frombuffer(x.tobytes(), t) for x, t in ((data[n * width : len(data) - 4 * n], np.uint64), (data[len(data) - 4 * n :], np.uint32)))
+        return [first, *others.reshape(held_columns - 1, n)], counts
 
     def run(batches):
         parts, held = [], 0
@@ -104,12 +117,18 @@ def _counted(docs: DataFrame, size: int, least: int, bitmap: np.ndarray | None)
             if n < 1:
                 continue
             whole = piece[:n] == piece[size - 1 :]
-            if bitmap is not None:
-                shorter = [ids[k : n + 1 + k] for k in range(size - 1)]
-                known = _in_bitmap(bitmap, shorter[0] + _rest(shorter))
+            if shorter is not None:
+                parts_of = [ids[k : n + 1 + k] for k in range(size - 1)]
+                known = _in_bitmap(shorter, parts_of[0] + _rest(parts_of))
                 whole &= known[:-1] & known[1:]
             columns = [ids[k : n + k][whole] for k in range(size)]
             columns[0] = columns[0] + _rest(columns)
+            if own is not None:
+                kept = _in_bitmap(own, columns[0])
+                columns = [c[kept] for c in columns]
+            if not exact:
+                dropped = np.uint64(64 - bits - 8 * FINGERPRINT_BYTES)
+                columns = [columns[0] >> dropped << dropped]
             parts.append(columns)
             held += len(columns[0])
             if held >= FILTER_PHRASES:
@@ -120,23 +139,16 @@ def _counted(docs: DataFrame, size: int, least: int, bitmap: np.ndarray | None)
 
     def merged(batches):
         for table in whole_groups(batches, "bucket", MERGED_ROWS):
-            table = table.combine_chunks()
-            data, offsets = text_bytes(table["phrases"].chunk(0))
-            rows = data.reshape(-1, width + 8 * (size - 1))
-            keys = np.zeros((len(rows), 8 * size), np.uint8)
-            keys[:, :width], keys[:, 8:] = rows[:, :width], rows[:, width:]
-            columns = list(keys.view(np.uint64).T)
-            top = table["bucket"].to_numpy().astype(np.uint64) << np.uint64(64 - bits)
-            low = np.uint64((1 << (64 - bits)) - 1)
-            columns[0] = columns[0] & low | np.repeat(top, np.diff(offsets) // rows.shape[1])
-            columns, counts = _joined(columns, np.frombuffer(text_bytes(table["counts"].chunk(0))[0].tobytes(), np.uint32).astype(np.int64))
+            cells = [unpacked(*cell) for cell in zip(*(table[c].to_pylist() for c in table.column_names), strict=True)]
+            columns = [np.concatenate(c) for c in zip(*(x for x, _ in cells), strict=True)]
+            columns, counts = _joined(columns, np.concatenate([n for _, n in cells]).astype(np.int64))
             kept = counts >= least
             columns = [c[kept] for c in columns]
             ids = np.stack([columns[0] - _rest(columns), *columns[1:]], axis=1).view(np.int64)
-            words = pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1, dtype=np.int32) * size), pa.array(ids.reshape(-1)))
+            words = pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1, dtype=np.int32) * held_columns), pa.array(ids.reshape(-1)))
             yield pa.record_batch({"key": pa.array(columns[0].view(np.int64)), "words": words, "n": pa.array(counts[kept])})
 
-    filters = docs.mapInArrow(run, "bucket int, phrases binary, counts binary")
+    filters = docs.mapInArrow(run, "bucket int, size int, phrases binary")
     return filters.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merged, "key long, words array<long>, n long")
 
 
@@ -199,9 +211,10 @@ def phrase_collocations(docs: DataFrame, longest: int = 5, least: int = 100, mos
     shared_folder(docs.sparkSession)
     lang = F.coalesce("lang", F.lit("und"))
     docs = docs.select("text", lang.alias("lang"), F.xxhash64(lang).alias("scope"))
-    found, bitmap = [], None
+    found, bitmap, scoped = [], None, docs.select("text", "scope")
     for size in range(1, longest + 1):
-        found.append(_counted(docs.select("text", "scope"), size, least, bitmap).checkpoint())
+        own = _bitmap(_counted(scoped, size, least, bitmap, None, exact=False).checkpoint()) if size > 1 else None
+        found.append(_counted(scoped, size, least, bitmap, own, exact=True).checkpoint())
         bitmap = _bitmap(found[-1])
         if size == 1:
             lexicon = _lexicon(docs, bitmap).checkpoint()
