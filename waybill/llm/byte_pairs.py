@@ -31,6 +31,7 @@ from waybill.llm.words import slices, span_hashes, text_bytes
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 32 << 20
 BUCKET_BITS = 12
+SLICE_WORDS = 1 << 18
 # Stands between packed words; no UTF-8 text holds this byte.
 BETWEEN = b"\xff"
 
@@ -102,7 +103,8 @@ def _blocks(docs: DataFrame) -> DataFrame:
         cuts = np.flatnonzero(np.diff(bucket, prepend=~bucket[:1]) != 0)
         ends = np.append(cuts[1:], len(own))[: len(cuts)]
         base = np.cumsum([0, *map(len, hashes)])
-        order = np.concatenate([number[a + r] for a, r in zip(base, runs, strict=False)])
+        number = number.astype(np.uint32)
+        order = np.concatenate([number[a:b][r] for a, b, r in zip(base, base[1:], runs, strict=False)])
         # Frequent words get small numbers, which compress well.
         usual = np.argsort(-np.bincount(order, minlength=len(own)), kind="stable")
         rank = np.empty(len(own), np.uint32)
@@ -127,7 +129,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
             ends = np.cumsum(sizes)
             cells = data[np.repeat(bounds[at] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
             words = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(cells)])
-            parts.append((batch.column("doc_id"), np.diff(first), hashes, words, numbers))
+            parts.append((batch.column("doc_id"), np.diff(first), hashes, words, numbers.astype(np.uint32)))
             held += len(data)
             if held >= BLOCK_BYTES:
                 yield from rows(block, *map(list, zip(*parts, strict=True)))
@@ -169,19 +171,23 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         head, *buckets = (_unpack(table["data"][int(k)].as_py()) for k in order)
         owners, known = table["docs"][int(order[0])].values, table["size"].to_numpy()[order]
         sizes, words, usual = np.split(head, [len(owners), len(head) - known[0]])
-        sizes = sizes.astype(np.int64)
         none = np.zeros(0, np.uint32)
-        counts = np.concatenate([none, *(b[:n] for b, n in zip(buckets, known[1:], strict=True))]).astype(np.int64)
+        counts = np.concatenate([none, *(b[:n] for b, n in zip(buckets, known[1:], strict=True))])
         tokens = np.concatenate([none, *(b[n:] for b, n in zip(buckets, known[1:], strict=True))])
-        words = usual[words]
-        starts, counts = (np.cumsum(counts) - counts)[words], counts[words]
-        ends = np.cumsum(counts)
-        before = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])]
-        out = [
-            tokens[np.repeat(starts[a:b] - ends[a:b] + counts[a:b], counts[a:b]) + np.arange(p, q)].tobytes()
-            for a, b, p, q in zip(np.cumsum(sizes) - sizes, np.cumsum(sizes), before, before[1:], strict=False)
-        ]
-        return pa.table({"doc_id": owners, "n_tokens": pa.array(np.diff(before)), "ids": pa.array(out, pa.binary())})
+        starts = np.cumsum(counts, dtype=np.uint32) - counts
+        del buckets
+        # Documents are put together a slice at a time: the arrays of positions are many times as large as the ids.
+        first = np.append(0, np.cumsum(sizes, dtype=np.int64))
+        cuts = np.unique([0, *np.searchsorted(first, np.arange(SLICE_WORDS, first[-1], SLICE_WORDS)), len(sizes)])
+        n_tokens, out = [np.zeros(0, np.int64)], []
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            own = usual[words[first[a] : first[b]]]
+            ends = np.append(0, np.cumsum(counts[own], dtype=np.int64))
+            ids = tokens[np.repeat(starts[own] - ends[:-1], counts[own]) + np.arange(ends[-1])]
+            before = ends[first[a : b + 1] - first[a]]
+            n_tokens.append(np.diff(before))
+            out += [ids[p:q].tobytes() for p, q in zip(before, before[1:], strict=False)]
+        return pa.table({"doc_id": owners, "n_tokens": pa.array(np.concatenate(n_tokens)), "ids": pa.array(out, pa.binary())})
 
     encoded = _blocks(docs).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode, f"block long, number int, size int, docs array<{kind}>, data binary")
     return encoded.groupBy("block").applyInArrow(assemble, f"doc_id {kind}, n_tokens long, ids binary")
