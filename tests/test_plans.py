@@ -131,6 +131,24 @@ def test_windowed_counts_restart_counts_once(spark, scratch):
     assert got == {(dt.datetime(2026, 3, 1, 0), "Shipped"): 4, (dt.datetime(2026, 3, 1, 5), "Delivered"): 1}
 
 
+def test_windowed_counts_rewrite_only_the_ranges_they_touch(spark, scratch):
+    src, ck = os.path.join(scratch, "log"), os.path.join(scratch, "ck")
+    out = loads.CountsTable(spark, os.path.join(scratch, "counts"), range_size=10)
+
+    def land(name, offsets):
+        spark.createDataFrame(_env(offsets), ENVELOPE).write.parquet(f"{src}/{name}")
+        loads.start_windowed_status_counts(envelope_stream(spark, src + "/*"), out, ck).awaitTermination()
+        return out.ledger.manifest()
+
+    before = land("a", [*range(0, 14), *range(20, 38)])
+    after = land("b", [5, 14, 15, 17, 21, 22])
+    assert {k[2] for k in after if after[k] != before[k]} == {1}
+    assert {k[2] for k in land("c", [40])} == {0, 1, 2, 3, 4}
+    runs = out.ledger.read().where("last_offset is not null").select("kafka_offset", "last_offset").collect()
+    assert sorted(map(tuple, runs)) == [(0, 9), (10, 15), (17, 17), (20, 29), (30, 37), (40, 40)]
+    assert sum(r.messages for r in out.read().collect()) == 36
+
+
 def test_envelopes_to_table_restart_and_tombstones(spark, scratch):
     src = os.path.join(scratch, "log")
     rows = _env(range(5)) + [(b"gone", None, "shipments", 0, 5, dt.datetime(2026, 3, 1), 0)] + _env([2])
