@@ -107,3 +107,16 @@ def test_extraction_accuracy(spark, tdir):
     kinds = ["records", "correct", "wrong", "missed", "invented"]
     got = {(r.schema_version, r.field): [r[k] for k in kinds] for r in jobs.extraction_accuracy(spark, tdir).collect()}
     assert got and got == {k: [c[x] for x in kinds] for k, c in counts.items()}
+
+
+def test_unlisted_field_values(spark, tdir):
+    seen = collections.defaultdict(list)
+    for r in tb.distinct_records(tb.rows(tdir, "envelopes")):
+        record = plain_decode(r["value"])
+        if isinstance(record, list):
+            for field, value, listed in (("carrier", record[3], bf.CARRIER_WORDS), ("shipment_status", record[6], bf.STATUS_WORDS)):
+                if value and value not in listed:
+                    seen[field, value].append((r["timestamp"], record[1]))
+    want = {k: (len(v), len({t for _, t in v if t}), min(v)[0], max(v)[0]) for k, v in seen.items()}
+    got = {(r.field, r.value): (r.records, r.shipments, r.first_seen, r.last_seen) for r in jobs.unlisted_field_values(spark, tdir).collect()}
+    assert want and got == want

@@ -91,10 +91,12 @@ def test_repeated_extra_fields_and_short_timestamps_are_accepted(spark):
 
 def test_very_long_and_deeply_nested_lines_are_accepted(spark):
     head, tail = json.dumps({**BASE, "message_value": "@"}).split("@")
+    # Lengths come from a column: lines of constants would be parsed while the query is planned.
+    long, deep = (F.col("id").cast("int") + n for n in (21_000_000, 1100))
     made = {
-        "long text": F.concat(F.lit(head), F.repeat(F.lit("a"), 21_000_000), F.lit(tail)),
-        "nested": F.concat(F.lit(_with()[:-1] + ', "more": '), F.repeat(F.lit("["), 1100), F.repeat(F.lit("]"), 1100), F.lit("}")),
-        "cut off": F.concat(F.lit(head), F.repeat(F.lit("a"), 21_000_000)),
+        "long text": F.concat(F.lit(head), F.repeat(F.lit("a"), long), F.lit(tail)),
+        "nested": F.concat(F.lit(_with()[:-1] + ', "more": '), F.repeat(F.lit("["), deep), F.repeat(F.lit("]"), deep), F.lit("}")),
+        "cut off": F.concat(F.lit(head), F.repeat(F.lit("a"), long)),
     }
     for name, line in made.items():
         lines = spark.range(1).select(F.lit("f").alias("part_file"), F.lit(1).alias("line_no"), line.alias("line"))

@@ -1,7 +1,11 @@
 """The physical plans have the shapes the design relies on."""
 
 import os
+import re
 
+import pytest
+
+from waybill.operators import log_stats, payloads, shipments
 from waybill.plans import jobs
 
 
@@ -30,3 +34,21 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_extraction_runs_without_python(spark, data_root):
     plan = _plan(jobs.parse_shipments(spark, os.path.join(data_root, "sf0.001")))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "MapInArrow" not in plan
+
+
+REPORTS = {
+    **{f.__name__: f for f in (
+        shipments.daily_status_counts, shipments.status_counts_by_carrier, shipments.shipment_current_status,
+        shipments.shipment_journey, shipments.data_quality_violations, shipments.key_tracking_mismatch,
+        shipments.field_fill_counts, log_stats.payload_size_quantiles, log_stats.payload_byte_audit,
+    )},
+    "item_child_rows": lambda log: payloads.item_child_rows(log, {}),
+}
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_no_payload_is_shuffled_to_drop_copies(spark, data_root, name):
+    log = spark.read.parquet(os.path.join(data_root, "sf0.001", "envelopes.parquet"))
+    plan = REPORTS[name](log)._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    exchanges = [part.splitlines()[1] for part in plan.split("\n\n") if re.match(r"\(\d+\) Exchange", part.strip())]
+    assert exchanges and not [x for x in exchanges if re.search(r"\b(key|value|_wb_text)#", x)]

@@ -70,3 +70,17 @@ def test_backfill_lands_what_the_stream_missed_once(spark, tdir, tmp_path):
         assert r.ingested_at == dt.datetime(2026, 4, 1) and r.kafka_timestamp == record["timestamp"].replace(microsecond=record["timestamp"].microsecond // 1000 * 1000)
     assert backfill.backfill_missed_records(spark, log, area, str(tmp_path / "again")) == 0
     assert not (tmp_path / "again").exists() and (old / "part-0.json").read_text() == text
+
+
+def test_daily_shipment_backlog(spark, tdir):
+    rows = [r for r in tb.rows(tdir, "shipment_events") if None not in (r["tracking_id"], r["shipment_status"], r["kafka_timestamp"])]
+    rows.sort(key=lambda r: (r["kafka_timestamp"], r["topic"], r["partition_id"], r["kafka_offset"]))
+    by_day = {day: list(g) for day, g in itertools.groupby(rows, lambda r: r["kafka_timestamp"].date())}
+    want, standing, day = [], {}, min(by_day)
+    while day <= max(by_day):
+        before = dict(standing)
+        standing |= {r["tracking_id"]: r["shipment_status"] for r in by_day.get(day, [])}
+        for status, n in collections.Counter(standing.values()).items():
+            want.append((day, status, n, sum(s == status != before.get(k) for k, s in standing.items())))
+        day += dt.timedelta(days=1)
+    assert sorted(map(tuple, jobs.daily_shipment_backlog(spark, tdir).collect())) == sorted(want)

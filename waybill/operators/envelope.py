@@ -106,13 +106,17 @@ def distinct_records(envelopes: DataFrame) -> DataFrame:
     return envelopes.distinct()
 
 
-def parsed_records(envelopes: DataFrame, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
-    """Distinct records with their timestamp, decoded key and six fields."""
-    recs = distinct_records(envelopes.select(*LOG_KEY, "timestamp", "key", "value"))
-    decoded = recs.select(
+def parsed_records(envelopes: DataFrame, columns: list, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
+    """``columns`` of the distinct records: the log key, timestamp, message_key and the six fields are there to choose from.
+
+    Fields are extracted before copies are dropped, so the shuffle carries
+    the chosen columns and never a payload.
+    """
+    decoded = envelopes.select(
         *LOG_KEY,
         "timestamp",
         tx.utf8_text("key").alias("message_key"),
         tx.utf8_text("value").alias("_wb_text"),
     )
-    return with_shipment_fields(decoded, "_wb_text", rules).drop("_wb_text")
+    parsed = with_shipment_fields(decoded, "_wb_text", rules)
+    return distinct_records(parsed.select(*LOG_KEY, *[c for c in columns if c not in LOG_KEY]))

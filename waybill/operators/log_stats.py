@@ -96,8 +96,7 @@ def payload_size_quantiles(envelopes: DataFrame, accuracy: int = 10000) -> DataF
     partial sketches, so no topic's sizes are gathered in one place. With
     the default accuracy the rank error is at most 1/10000 of the records.
     """
-    recs = distinct_records(envelopes.select(*LOG_KEY, "value")).filter(F.col("value").isNotNull())
-    sized = recs.select("topic", F.octet_length("value").alias("size"))
+    sized = distinct_records(envelopes.where("value is not null").select(*LOG_KEY, F.octet_length("value").alias("size")))
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     return (
         sized.groupBy("topic")
@@ -123,9 +122,8 @@ def tombstone_messages(envelopes: DataFrame) -> DataFrame:
 
 def payload_byte_audit(envelopes: DataFrame) -> DataFrame:
     """Bytes and characters of each payload; invalid UTF-8 and NUL bytes flagged."""
-    recs = distinct_records(envelopes.filter(F.col("value").isNotNull()).select(*LOG_KEY, "value"))
     raw = F.col("value").cast("string")
-    return recs.select(
+    measured = envelopes.filter(F.col("value").isNotNull()).select(
         *LOG_KEY,
         F.octet_length("value").cast("int").alias("octet_length"),
         tx.char_count("value").cast("int").alias("message_size_bytes"),
@@ -134,6 +132,7 @@ def payload_byte_audit(envelopes: DataFrame) -> DataFrame:
         .cast("int")
         .alias("nul_count"),
     )
+    return distinct_records(measured)
 
 
 # DuckDB statements of the same results, over the log registered as ``envelopes``.

@@ -49,13 +49,13 @@ def item_child_rows(envelopes: DataFrame, schemas: dict, rules: ExtractionRules
     code), split at separators, each part cleaned like an item list; empty
     parts are dropped. ``source`` says which way the items were read.
     """
-    rows = _read_both_ways(distinct_records(envelopes.select(*LOG_KEY, "value")), schemas, rules)
-    rows = rows.select(
+    records = _read_both_ways(envelopes.select(*LOG_KEY, "value"), schemas, rules).select(
         *LOG_KEY,
         F.when(F.col("decoded"), F.col("_wb_rec.tracking_id")).otherwise(F.col("tracking_id")).alias("tracking_id"),
         F.when(F.col("decoded"), F.lit("record")).otherwise(F.lit("text")).alias("source"),
-        F.posexplode("items").alias("_wb_pos", "item"),
+        "items",
     )
+    rows = distinct_records(records).select("*", F.posexplode("items").alias("_wb_pos", "item"))
     return rows.select(
         *LOG_KEY, "tracking_id", (F.col("_wb_pos") + 1).cast("int").alias("item_index"), "item", "source"
     )
@@ -90,13 +90,13 @@ def extraction_accuracy(envelopes: DataFrame, schemas: dict, rules: ExtractionRu
     is ``correct``, ``wrong`` (another value), ``missed`` (nothing found) or
     ``invented`` (the record has none). One aggregate over all six fields.
     """
-    recs = distinct_records(envelopes.select(*LOG_KEY, "value"))
-    both = _read_both_ways(recs, schemas, rules).where("decoded")
+    both = _read_both_ways(envelopes.select(*LOG_KEY, "value"), schemas, rules).where("decoded")
     truths = {f: F.array_join("_wb_rec.items", " ") if f == "item_list" else F.col(f"_wb_rec.{f}") for f in SHIPMENT_FIELDS}
     compared = F.array(*[
         F.struct(F.lit(f).alias("field"), tx.clean_text(truth).alias("truth"), F.col(f).alias("found")) for f, truth in truths.items()
     ])
-    rows = both.select(F.col("_wb_rec.schema_version").alias("schema_version"), F.inline(compared))
+    records = distinct_records(both.select(*LOG_KEY, F.col("_wb_rec.schema_version").alias("schema_version"), compared.alias("compared")))
+    rows = records.select("schema_version", F.inline("compared"))
     truth, found = F.col("truth"), F.col("found")
     return rows.groupBy("schema_version", "field").agg(
         F.count("*").alias("records"),
@@ -105,3 +105,24 @@ def extraction_accuracy(envelopes: DataFrame, schemas: dict, rules: ExtractionRu
         F.count_if(truth.isNotNull() & found.isNull()).alias("missed"),
         F.count_if(truth.isNull() & found.isNotNull()).alias("invented"),
     )
+
+
+def unlisted_field_values(envelopes: DataFrame, schemas: dict, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
+    """Carriers and statuses that binary records carry but the extraction rules don't list.
+
+    One row per field and exact value: distinct records and shipments with
+    it, and when it was first and last seen.
+    """
+    record = envelopes.select(*LOG_KEY, "timestamp", decoded_record("value", schemas).alias("_wb_rec")).where("_wb_rec.decode_error is null")
+    listed = {"carrier": rules.carriers, "shipment_status": rules.statuses}
+    found = F.array(*[
+        F.struct(F.lit(f).alias("field"), F.when(~F.col(f"_wb_rec.{f}").isin("", *known), F.col(f"_wb_rec.{f}")).alias("value"))
+        for f, known in listed.items()
+    ])
+    unlisted = record.select(*LOG_KEY, "timestamp", F.nullif("_wb_rec.tracking_id", F.lit("")).alias("tracking_id"), F.inline(found))
+    return distinct_records(unlisted.where("value is not null")).groupBy("field", "value").agg(
+        F.count("*").alias("records"),
+        F.countDistinct("tracking_id").alias("shipments"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )

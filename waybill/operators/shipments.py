@@ -7,7 +7,7 @@ bounded sets) or the range-partitioned ordered scan: no report gathers a
 shipment's records in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.functions import text as tx
@@ -37,7 +37,7 @@ def _order_struct():
 
 def shipment_current_status(envelopes: DataFrame, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
     """Per tracking id: record count and the fields of its latest record."""
-    recs = parsed_records(envelopes, rules).filter(F.col("tracking_id").isNotNull())
+    recs = parsed_records(envelopes, ["tracking_id", "timestamp", "shipment_status", "carrier", "destination_code", "event_message"], rules).filter(F.col("tracking_id").isNotNull())
     latest = F.max_by(
         F.struct("shipment_status", "carrier", "destination_code", "event_message", "timestamp"),
         _order_struct(),
@@ -57,7 +57,7 @@ def shipment_current_status(envelopes: DataFrame, rules: ExtractionRules = DEFAU
 
 def shipment_journey(envelopes: DataFrame, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
     """One summary row per shipment: counts, first/last times and statuses, outcomes."""
-    recs = parsed_records(envelopes, rules).filter(F.col("tracking_id").isNotNull())
+    recs = parsed_records(envelopes, ["tracking_id", "timestamp", "shipment_status", "carrier"], rules).filter(F.col("tracking_id").isNotNull())
     ends = F.struct("timestamp", "shipment_status")
     return recs.groupBy("tracking_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("events"),
@@ -82,7 +82,7 @@ def shipment_journey(envelopes: DataFrame, rules: ExtractionRules = DEFAULT_RULE
 
 def status_counts_by_carrier(envelopes: DataFrame, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
     """Messages and distinct shipments per (carrier, status); NULL is a value of its own."""
-    recs = parsed_records(envelopes, rules)
+    recs = parsed_records(envelopes, ["carrier", "shipment_status", "tracking_id"], rules)
     return recs.groupBy("carrier", "shipment_status").agg(
         F.count(F.lit(1)).cast("bigint").alias("messages"),
         F.countDistinct("tracking_id").cast("bigint").alias("trackings"),
@@ -91,7 +91,7 @@ def status_counts_by_carrier(envelopes: DataFrame, rules: ExtractionRules = DEFA
 
 def daily_status_counts(envelopes: DataFrame, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
     """Messages per UTC day of the record time and status."""
-    recs = parsed_records(envelopes, rules)
+    recs = parsed_records(envelopes, ["timestamp", "shipment_status"], rules)
     return recs.groupBy(utc_date("timestamp").alias("day"), "shipment_status").agg(
         F.count(F.lit(1)).cast("bigint").alias("messages")
     )
@@ -172,7 +172,7 @@ def approx_distinct_trackings_per_day(
 
 def data_quality_violations(envelopes: DataFrame, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
     """One row per record and broken rule: no tracking id, or no valid final status."""
-    recs = parsed_records(envelopes, rules)
+    recs = parsed_records(envelopes, ["tracking_id", "shipment_status"], rules)
     rules_broken = F.array_compact(
         F.array(
             F.when(F.col("tracking_id").isNull(), F.lit("null_tracking_id")),
@@ -184,7 +184,7 @@ def data_quality_violations(envelopes: DataFrame, rules: ExtractionRules = DEFAU
 
 def key_tracking_mismatch(envelopes: DataFrame, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
     """Records whose message key and payload tracking id are both present and differ."""
-    recs = parsed_records(envelopes, rules)
+    recs = parsed_records(envelopes, ["message_key", "tracking_id"], rules)
     return recs.filter(
         F.col("message_key").isNotNull()
         & F.col("tracking_id").isNotNull()
@@ -194,7 +194,7 @@ def key_tracking_mismatch(envelopes: DataFrame, rules: ExtractionRules = DEFAULT
 
 def field_fill_counts(envelopes: DataFrame, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
     """For each of the six fields: records yielding a value, out of all distinct records."""
-    recs = parsed_records(envelopes, rules)
+    recs = parsed_records(envelopes, SHIPMENT_FIELDS, rules)
     counts = recs.agg(
         F.count(F.lit(1)).cast("bigint").alias("records"),
         *[F.count(f).cast("bigint").alias(f) for f in SHIPMENT_FIELDS],
@@ -260,3 +260,35 @@ def shipment_status_history(stored: DataFrame) -> DataFrame:
     return periods.join(following, ["tracking_id", "period"], "left").select(
         "tracking_id", "period", "shipment_status", "valid_from", "valid_to", "events"
     )
+
+
+def daily_shipment_backlog(stored: DataFrame) -> DataFrame:
+    """Per UTC day and status: shipments that stood in it at the day's end, and those that had newly entered it.
+
+    Days run from the first to the last stored row's, quiet ones included,
+    and a shipment keeps its last status to the end. Only changes of status
+    are counted, each once where it happens; sums over the days turn them
+    into the number of shipments, so no row is made per shipment and day.
+    """
+    rows = stored.select("tracking_id", "shipment_status", "kafka_timestamp", *KEY)
+    rows = rows.dropna(subset=["tracking_id", "shipment_status", "kafka_timestamp"])
+    at_end = F.max_by("shipment_status", F.struct("kafka_timestamp", *KEY)).alias("status")
+    # At most one row per shipment and day is left, so a window over a shipment stays small.
+    ends = rows.groupBy("tracking_id", utc_date("kafka_timestamp").alias("day")).agg(at_end)
+    ends = ends.withColumn("before", F.lag("status").over(Window.partitionBy("tracking_id").orderBy("day")))
+    enters = F.when(F.col("status").eqNullSafe(F.col("before")), 0).otherwise(1)
+    steps = F.array(
+        F.struct("status", enters.alias("change"), enters.alias("entered")),
+        F.struct(F.col("before").alias("status"), (-enters).alias("change"), F.lit(0).alias("entered")),
+    )
+    daily = ends.select("day", F.inline(steps)).where("status is not null").groupBy("day", "status").agg(
+        F.sum("change").alias("change"), F.sum("entered").alias("entered")
+    )
+    # From here on there is one row per day and status.
+    spans = daily.withColumn("last", F.max("day").over(Window.partitionBy())).groupBy("status", "last").agg(F.min("day").alias("first"))
+    calendar = spans.select("status", F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.partitionBy("status").orderBy("day")
+    filled = calendar.join(daily, ["status", "day"], "left").withColumn("shipments", F.sum(F.coalesce("change", F.lit(0))).over(so_far))
+    return filled.where("shipments > 0").select(
+        "day", F.col("status").alias("shipment_status"), "shipments", F.coalesce("entered", F.lit(0)).cast("bigint").alias("entered")
+    )

@@ -311,6 +311,10 @@ def shipment_status_history(spark, tables_dir):
     return shipments.shipment_status_history(stored_table(spark, tables_dir))
 
 
+def daily_shipment_backlog(spark, tables_dir):
+    return shipments.daily_shipment_backlog(stored_table(spark, tables_dir))
+
+
 def landing_latency(spark, tables_dir):
     return log_stats.landing_latency(lnd.accepted_rows(validated_lines(spark, tables_dir)))
 
@@ -345,6 +349,10 @@ def extraction_accuracy(spark, tables_dir):
     return payloads.extraction_accuracy(envelopes(spark, tables_dir), payload_schemas(spark, tables_dir))
 
 
+def unlisted_field_values(spark, tables_dir):
+    return payloads.unlisted_field_values(envelopes(spark, tables_dir), payload_schemas(spark, tables_dir))
+
+
 # -- outbound events ---------------------------------------------------------------------
 
 def encode_keyed_json(spark, tables_dir):
