@@ -52,11 +52,11 @@ def make_decoder(schemas: dict):
         offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
         data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
         place, end = offsets[:-1].copy(), offsets[1:]
-        error = np.full(len(values), None, object)
+        error = np.zeros(len(values), np.int8)  # a place in ``reasons``, 0 for none
 
         def fail(rows, reason):
-            rows = rows[np.equal(error[rows], None)]
-            error[rows] = reason
+            if len(rows):
+                error[rows[error[rows] == 0]] = reasons.index(reason)
 
         def read_long(rows):
             """Zigzag numbers of variable length, one per row; 0 for a row that fails."""
@@ -76,22 +76,29 @@ def make_decoder(schemas: dict):
             out[live] = 0
             return (out >> np.uint64(1)).view(np.int64) ^ -(out & np.uint64(1)).view(np.int64)
 
-        def read_string(rows):
+        def read_span(rows):
+            """First byte and size of one string per row."""
             size = read_long(rows)
             bad = (size < 0) | (size > end[rows] - place[rows])
             fail(rows[bad], "truncated")
             size[bad] = 0
-            start, stop = place[rows], np.cumsum(size)
+            start = place[rows]
             place[rows] += size
+            return start, size
+
+        def strings(start, size):
+            stop = np.cumsum(size)
             cells = data[np.repeat(start - stop + size, size) + np.arange(size.sum())]
-            found = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(np.append(0, stop).astype(np.int32)), pa.py_buffer(cells)])
+            found = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(np.append(0, stop).astype(np.int32)), pa.py_buffer(cells)])
             try:
                 return found.cast(pa.string())
             except pa.ArrowInvalid:
                 return pa.array([x.decode("utf-8", "replace") for x in found.to_pylist()], pa.string())
 
         def read_array(items, rows):
-            owner, parts, live = [rows[:0]], [read(items, rows[:0])], np.arange(len(rows))
+            # Of texts, only their places are noted in the loop; long lists have many turns of it.
+            take = read_span if items == "string" else lambda rows: read(items, rows)
+            owner, parts, live = [rows[:0]], [take(rows[:0])], np.arange(len(rows))
             while len(live):
                 left = read_long(rows[live])
                 sized = live[left < 0]
@@ -105,15 +112,17 @@ def make_decoder(schemas: dict):
                 unread = live
                 while len(unread):
                     owner.append(unread)
-                    parts.append(read(items, rows[unread]))
+                    parts.append(take(rows[unread]))
                     left = left - 1
                     unread, left = unread[left > 0], left[left > 0]
-                    sound = np.equal(error[rows[unread]], None)
+                    sound = error[rows[unread]] == 0
                     unread, left = unread[sound], left[sound]
-                live = live[np.equal(error[rows[live]], None)]
+                live = live[error[rows[live]] == 0]
             owner = np.concatenate(owner)
             order = np.argsort(owner, kind="stable")
             bounds = np.searchsorted(owner[order], np.arange(len(rows) + 1)).astype(np.int32)
+            if items == "string":
+                return pa.ListArray.from_arrays(pa.array(bounds), strings(*(np.concatenate(x)[order] for x in zip(*parts))))
             return pa.ListArray.from_arrays(pa.array(bounds), pa.concat_arrays(parts).take(pa.array(order)))
 
         def placed(count, parts):
@@ -130,7 +139,7 @@ def make_decoder(schemas: dict):
 
         def read(kind, rows):
             if kind == "string":
-                return read_string(rows)
+                return strings(*read_span(rows))
             if kind in ("long", "int"):
                 return pa.array(read_long(rows))
             if isinstance(kind, list):
@@ -158,15 +167,16 @@ def make_decoder(schemas: dict):
                 known.setdefault(field["name"], []).append((rows, read(field["type"], rows)))
             fail(rows[place[rows] != end[rows]], "trailing_bytes")
 
-        failed = pa.array(~np.equal(error, None))
+        failed = pa.array(error > 0)
         known_version = np.isin(version, list(schemas)) & np.isin(every, framed)
         columns = [pa.array(version, mask=~known_version)]
         for name, kind in zip(names, kinds, strict=True):
             kind = pa.list_(pa.string()) if kind == "array" else pa.string()
             found = placed(len(values), known[name]).cast(kind) if name in known and len(values) else pa.nulls(len(values), kind)
             columns.append(pa.compute.if_else(failed, pa.scalar(None, kind), found))
-        return pa.StructArray.from_arrays([*columns, pa.array(error, pa.string())], all_names)
+        return pa.StructArray.from_arrays([*columns, pa.array(reasons, pa.string()).take(pa.array(error))], all_names)
 
+    reasons = [None, "null_payload", "not_binary", "unknown_schema_version", "truncated", "malformed", "trailing_bytes"]
     all_names = DECODED.fieldNames()
     names, kinds = all_names[1:-1], [f.dataType.typeName() for f in DECODED.fields[1:-1]]
     return decode
