@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from waybill.llm.words import slices, span_hashes, text_bytes
+from waybill.llm.words import release_memory, slices, span_hashes, text_bytes
 
 # The pre-token pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -136,6 +136,8 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 block, held, parts = block + 1, 0, []
         if parts:
             yield from rows(block, *map(list, zip(*parts, strict=True)))
+        del parts
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(run, f"block long, bucket int, number int, size int, data binary, docs array<{kind}>")
 
@@ -165,6 +167,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                     data = _pack(np.array([*map(len, cells), *chain.from_iterable(cells)], np.uint32))
                 out.append(data)
             yield batch.drop_columns(["bucket", "data"]).append_column("data", pa.array(out, pa.binary()))
+        del known, own
+        release_memory()
 
     def assemble(table: pa.Table) -> pa.Table:
         order = np.argsort(table["number"].to_numpy())
@@ -187,7 +191,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             before = ends[first[a : b + 1] - first[a]]
             n_tokens.append(np.diff(before))
             out += [ids[p:q].tobytes() for p, q in zip(before, before[1:], strict=False)]
-        return pa.table({"doc_id": owners, "n_tokens": pa.array(np.concatenate(n_tokens)), "ids": pa.array(out, pa.binary())})
+        found = pa.table({"doc_id": owners, "n_tokens": pa.array(np.concatenate(n_tokens)), "ids": pa.array(out, pa.binary())})
+        del head, counts, tokens, starts, words, out
+        release_memory()
+        return found
 
     encoded = _blocks(docs).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode, f"block long, number int, size int, docs array<{kind}>, data binary")
     return encoded.groupBy("block").applyInArrow(assemble, f"doc_id {kind}, n_tokens long, ids binary")

@@ -7,6 +7,7 @@ ASCII letters are folded to lower case. Words and shingles are represented by
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -49,6 +50,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps Python workers for later tasks, with all that they hold."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], *columns: str, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece holds at most ``limit`` bytes in the given columns, or one row."""
     for batch in batches:
@@ -62,6 +71,7 @@ def slices(batches: Iterable[pa.RecordBatch], *columns: str, limit: int = BATCH_
             stop = max(start + 1, int(np.searchsorted(ends, used + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    release_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, enough: int) -> Iterator[pa.Table]:
@@ -79,6 +89,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, enough: int) -> It
                 held, rows = table.slice(cut).to_batches(), len(table) - cut
     if rows:
         yield pa.Table.from_batches(held)
+    release_memory()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
