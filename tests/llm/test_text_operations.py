@@ -104,6 +104,28 @@ def test_repeated_passages_are_cut(docs, empty, texts):
     assert len(left[5].split()) == 120 and passages.repeated_passages(empty).count() == 0
 
 
+def test_passages_are_found_though_their_lines_stand_alone_earlier(spark):
+    rng, rows = random.Random(5), []
+    for k in range(100):
+        passage = _prose(rng, 60).split()
+        rows += [(10 * k + n, f"{_prose(rng, 60)} {' '.join(passage[20 * n : 20 * n + 20])} {_prose(rng, 60)}") for n in range(3)]
+        rows += [(10 * k + n, f"{_prose(rng, 30)} {' '.join(passage)} {_prose(rng, 30)}") for n in (3, 4)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted({(r.doc_id, r.source_id) for r in found.collect()}) == [(10 * k + 4, 10 * k + 3) for k in range(100)]
+
+
+def test_a_passage_of_very_many_documents_is_split_over_tasks(spark):
+    rng = random.Random(6)
+    passage = _prose(rng, 55)
+    docs = spark.createDataFrame([(k, f"{_prose(rng, 5)} {passage} {_prose(rng, 5)}") for k in range(3000)], "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = passages.repeated_passages(docs).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert {r.doc_id for r in found} == set(range(1, 3000)) and all(r.source_id < r.doc_id for r in found)
+
+
 def test_contamination(spark, docs, empty, texts):
     leak = dict(texts)[4].split()[20:60]
     edited = [*leak[:12], "other", *leak[13:30], "more", *leak[30:]]

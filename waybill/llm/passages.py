@@ -3,9 +3,11 @@
 A text is a sequence of five-word shingles. Under one hash function, all
 passages whose smallest hash lies at the same place form one compact window:
 a node of the Cartesian tree over the hashes. Only windows wide enough to hold
-a whole passage are kept, about two per passage length. Windows of different
-documents with the same smallest hash are joined to the earliest one; pairs
-of documents that agree under enough hashes are aligned and verified.
+a whole passage are kept, about two per passage length. A window is known by its
+smallest hash together with the shingle half a passage further on, or back:
+one of the two lies in any passage around it, and a shorter line that
+also stands elsewhere rarely holds both. Windows known by the same are joined to
+the earliest one, and the documents they pair are aligned and verified.
 """
 
 from __future__ import annotations
@@ -55,8 +57,9 @@ def compact_windows(hashes: np.ndarray, first: np.ndarray, width: int, salt: int
 
 
 def _windows(docs: DataFrame, size: int, width: int, functions: int) -> DataFrame:
-    """``value`` (hash function and smallest hash), ``doc_id`` and the window's place, for every compact window."""
+    """``value``, ``doc_id`` and place of every compact window, once for each of its two second shingles that the text has."""
     kind = docs.schema["doc_id"].dataType.simpleString()
+    reach = width // 2
 
     def run(batches):
         for batch in slices(batches, "text"):
@@ -64,12 +67,57 @@ def _windows(docs: DataFrame, size: int, width: int, functions: int) -> DataFram
             for k in range(functions):
                 at, least = compact_windows(hashes, first, width, k + 1)
                 row = np.searchsorted(first, at, "right") - 1
-                value = least * np.uint64(functions) + np.uint64(k)
-                yield pa.record_batch({"value": pa.array(value.view(np.int64)), "doc_id": batch.column("doc_id").take(pa.array(row)), "place": pa.array((at - first[row]).astype(np.int32))})
+                for side, second in enumerate((at - reach, at + reach)):
+                    inside = (second >= first[row]) & (second < first[row + 1])
+                    here, text = at[inside], row[inside]
+                    value = mix(mix(hashes[second[inside]] + np.uint64(2 * k + side)) + least[inside])
+                    yield pa.record_batch({"value": pa.array(value.view(np.int64)), "doc_id": batch.column("doc_id").take(pa.array(text)), "place": pa.array((here - first[text]).astype(np.int32))})
 
     return docs.select("doc_id", "text").mapInArrow(run, f"value long, doc_id {kind}, place int")
 
 
+def _links_to_earlier(windows: DataFrame) -> DataFrame:
+    """``doc_id``, ``source_id`` and ``shift`` for every window whose value an earlier document has too.
+
+    Windows are sorted by value and document over all tasks, so a value that
+    very many documents share is split. Within a task, windows are linked to
+    the first one of their value there. Each task also reports where its first
+    and its last value begin; these few rows link the parts of a split value.
+    """
+    kind = windows.schema["doc_id"].dataType.simpleString()
+
+    def rows(own, source, value):
+        shift = pc.subtract(source["place"], own["place"])
+        return pa.table({"value": value, "place": own["place"], "doc_id": own["doc_id"], "source_id": source["doc_id"], "shift": shift}).combine_chunks().to_batches()
+
+    def run(batches):
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([batch])
+            if held is None:
+                yield from rows(table.slice(0, 1), table.slice(0, 1), table["value"].slice(0, 1))
+            else:
+                table = pa.concat_tables([held, table])
+            value = table["value"].to_numpy()
+            begins = np.concatenate([[0], np.flatnonzero(value[1:] != value[:-1]) + 1])
+            source = table.take(pa.array(np.repeat(begins, np.diff(np.append(begins, len(value))))))
+            later = pc.not_equal(table["doc_id"], source["doc_id"])
+            own = table.filter(later)
+            yield from rows(own, source.filter(later), pa.nulls(len(own), pa.int64()))
+            held = table.take(pa.array(begins[-1:]))
+        if held is not None:
+            yield from rows(held, held, held["value"])
+
+    ordered = windows.repartitionByRange("value", "doc_id", "place").sortWithinPartitions("value", "doc_id", "place")
+    found = ordered.mapInArrow(run, f"value long, place int, doc_id {kind}, source_id {kind}, shift int").checkpoint()
+    edges = found.where("value is not null").select("value", "doc_id", "place")
+    begins = edges.groupBy("value").agg(F.min(F.struct("doc_id", "place")).alias("source"))
+    split = edges.join(begins, "value").where("source.doc_id < doc_id").select("doc_id", F.col("source.doc_id").alias("source_id"), (F.col("source.place") - F.col("place")).alias("shift"))
+    return found.where("value is null").select("doc_id", "source_id", "shift").union(split)
+
+
 def aligned_passages(own: np.ndarray, other: np.ndarray, shifts: list[int], width: int, threshold: float) -> list[tuple[int, int, int]]:
     """Spans (first, end, place in ``other``) of shingles of ``own`` that near-duplicate a passage of ``other``.
 
@@ -153,25 +201,20 @@ def _verify(pairs: DataFrame, texts: DataFrame, size: int, width: int, threshold
     )
 
 
-def repeated_passages(docs: DataFrame, words: int = 50, size: int = 5, threshold: float = 0.8, functions: int = 5, agree: int = 2) -> DataFrame:
+def repeated_passages(docs: DataFrame, words: int = 50, size: int = 5, threshold: float = 0.8, functions: int = 5) -> DataFrame:
     """Passages of at least ``words`` words that nearly repeat a passage of a document with a smaller id.
 
     Returns ``doc_id``, ``start`` and ``end`` (byte offsets in the UTF-8
     text), ``source_id`` and ``source_start`` of the earlier passage. Rows
-    without an id, and texts shorter than a passage, have none. Two passages
-    at the threshold share at least ``agree`` of ``functions`` smallest
-    hashes in 99.3 % of cases; equal passages share them all.
+    without an id, and texts shorter than a passage, have none; repeated rows
+    repeat their passages. Equal passages agree under all hash functions,
+    passages at the threshold under at least one of five in over 99 % of cases.
     """
     shared_folder(docs.sparkSession)
     width = words - size + 1
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    windows = _windows(docs, size, width, functions)
-    here = F.struct("doc_id", "place")
-    earliest = windows.groupBy("value").agg(F.min(here).alias("source"), F.max("doc_id").alias("last")).where("source.doc_id < last")
-    met = windows.join(earliest.select("value", "source"), "value").where("source.doc_id < doc_id")
-    met = met.select("doc_id", F.col("source.doc_id").alias("source_id"), (F.col("source.place") - F.col("place")).alias("shift"), F.pmod("value", F.lit(functions)).alias("function"))
-    pairs = met.groupBy("doc_id", "source_id").agg(F.collect_set("shift").alias("shifts"), F.collect_set("function").alias("agreeing"))
-    pairs = pairs.where(F.size("agreeing") >= agree).drop("agreeing").checkpoint()
+    links = _links_to_earlier(_windows(docs, size, width, functions))
+    pairs = links.groupBy("doc_id", "source_id").agg(F.collect_set("shift").alias("shifts")).checkpoint()
     texts = _texts_of(docs, pairs.select("doc_id").union(pairs.select("source_id")))
     return _verify(pairs, texts, size, width, threshold)
 
