@@ -122,7 +122,8 @@ def aligned_passages(own: np.ndarray, other: np.ndarray, shifts: list[int], widt
     """Spans (first, end, place in ``other``) of shingles of ``own`` that near-duplicate a passage of ``other``.
 
     ``shifts`` are places in ``other`` minus places in ``own`` where the two
-    may be aligned. Two passages of ``width`` shingles reach the Jaccard
+    may be aligned; of shifts closer than edits may move them, one is tried. Two
+    passages of ``width`` shingles reach the Jaccard
     ``threshold`` if they share 2t/(1+t) of them; shared shingles may lie
     aside of the alignment by as many places as edits may add.
     """
@@ -134,19 +135,24 @@ def aligned_passages(own: np.ndarray, other: np.ndarray, shifts: list[int], widt
     shift = np.where(other[place] == own, place - np.arange(len(own)), 1 << 40)
     inside = np.zeros(len(own) + 1, np.int64)
     source = np.full(len(own), -1)
-    for s in shifts:
-        near = np.abs(shift - s) <= slack
+    shifts = np.sort(np.array(shifts, np.int64))
+    for s in shifts[np.unique(shifts // (slack // 2), return_index=True)[1]]:
         a, b = max(0, -s), min(len(own), len(other) - s)
-        if b > a:
-            near[a:b] |= own[a:b] == other[a + s : b + s]
+        low, high = max(0, a - slack), min(len(own), b + slack)
+        if high - low < width or b <= a:
+            continue
+        near = np.abs(shift[low:high] - s) <= slack
+        near[a - low : b - low] |= own[a:b] == other[a + s : b + s]
         total = np.concatenate([[0], np.cumsum(near)])
         starts = np.flatnonzero(total[width:] - total[:-width] >= need)
-        np.add.at(inside, starts, 1)
-        np.add.at(inside, starts + width, -1)
-        covered = np.zeros(len(own) + 1, np.int64)
-        np.add.at(covered, starts, 1)
-        np.add.at(covered, starts + width, -1)
-        source = np.where((np.cumsum(covered)[:-1] > 0) & near & (source < 0), np.arange(len(own)) + s, source)
+        if not len(starts):
+            continue
+        covered = np.zeros(high - low + 1, np.int64)
+        covered[starts] += 1
+        covered[starts + width] -= 1
+        inside[low : high + 1] += covered
+        here = source[low:high]
+        source[low:high] = np.where((np.cumsum(covered)[:-1] > 0) & near & (here < 0), np.arange(low, high) + s, here)
     matched = (np.cumsum(inside)[:-1] > 0) & (source >= 0)
     hits = np.flatnonzero(matched)
     if not len(hits):
@@ -201,14 +207,14 @@ def _verify(pairs: DataFrame, texts: DataFrame, size: int, width: int, threshold
     )
 
 
-def repeated_passages(docs: DataFrame, words: int = 50, size: int = 5, threshold: float = 0.8, functions: int = 5) -> DataFrame:
+def repeated_passages(docs: DataFrame, words: int = 50, size: int = 5, threshold: float = 0.8, functions: int = 4) -> DataFrame:
     """Passages of at least ``words`` words that nearly repeat a passage of a document with a smaller id.
 
     Returns ``doc_id``, ``start`` and ``end`` (byte offsets in the UTF-8
     text), ``source_id`` and ``source_start`` of the earlier passage. Rows
     without an id, and texts shorter than a passage, have none; repeated rows
     repeat their passages. Equal passages agree under all hash functions,
-    passages at the threshold under at least one of five in over 99 % of cases.
+    passages at the threshold under at least one of four in over 99 % of cases.
     """
     shared_folder(docs.sparkSession)
     width = words - size + 1
