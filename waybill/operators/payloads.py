@@ -61,13 +61,13 @@ def item_child_rows(envelopes: DataFrame, schemas: dict, rules: ExtractionRules
     )
 
 
-def decoded_shipments(records: DataFrame, schemas: dict, rules: ExtractionRules = DEFAULT_RULES) -> DataFrame:
+def decoded_shipments(records: DataFrame, schemas: dict, rules: ExtractionRules = DEFAULT_RULES, also: list = ()) -> DataFrame:
     """Shipment fields of each record (log key, timestamp, value): from its schema, or by the text rules for text payloads.
 
     ``decoded`` tells which. Decoded text is kept as it is, but an empty one
     is NULL. ``items`` is an array, empty if there are none. ``reject`` is
     the reason why a record can't be loaded (no payload, unknown schema,
-    malformed record), else NULL.
+    malformed record), else NULL. Columns named in ``also`` are kept.
     """
     error = F.col("_wb_rec.decode_error")
     fields = [F.when(F.col("decoded"), F.nullif(F.col(f"_wb_rec.{f}"), F.lit(""))).otherwise(F.col(f)).alias(f) for f in TEXT_FIELDS]
@@ -75,6 +75,7 @@ def decoded_shipments(records: DataFrame, schemas: dict, rules: ExtractionRules
         *LOG_KEY,
         "timestamp",
         "value",
+        *also,
         "decoded",
         *fields,
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),

@@ -11,27 +11,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MESSAGE_LOG_COLUMNS = ["topic", "key", "value"]
+HEADERS = "headers array<struct<key string, value binary>>"
+
+
+def _message_columns(records: DataFrame) -> list:
+    """Key, value and, where records have them, headers."""
+    return [c for c in ("key", "value", "headers") if c in records.columns]
 
 
 def publish_to_kafka(records: DataFrame, options: dict) -> None:
     """Write (key, value) records to the topic named in ``options`` (see sources.log)."""
     if records.isEmpty():
         return
-    records.select("key", "value").write.format("kafka").options(**options).save()
+    records.select(*_message_columns(records)).write.format("kafka").options(**options).save()
 
 
 def publish_to_folder(records: DataFrame, topic: str, folder: str) -> None:
     """Append (key, value) records for ``topic`` to a Parquet stand-in of the topic."""
     if records.isEmpty():
         return
-    out = records.select(F.lit(topic).alias("topic"), "key", "value", F.current_timestamp().alias("timestamp"))
+    out = records.select(F.lit(topic).alias("topic"), *_message_columns(records), F.current_timestamp().alias("timestamp"))
     out.write.mode("append").parquet(folder)
 
 
-def read_folder_topic(spark, folder: str) -> DataFrame:
-    """The records published to a stand-in topic folder; none if nothing was ever published."""
+def read_folder_topic(spark, folder: str, headers: bool = False) -> DataFrame:
+    """The records published to a stand-in topic folder, on request with their headers; none if nothing was ever published."""
+    columns = [*MESSAGE_LOG_COLUMNS, *(["headers"] if headers else [])]
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return spark.createDataFrame([], "topic string, key binary, value binary")
-    return spark.read.parquet(folder).select(*MESSAGE_LOG_COLUMNS)
+        return spark.createDataFrame([], f"topic string, key binary, value binary, {HEADERS}").select(*columns)
+    return spark.read.parquet(folder).select(*columns)
