@@ -104,6 +104,12 @@ def test_repeated_passages_are_cut(docs, empty, texts):
     assert len(left[5].split()) == 120 and passages.repeated_passages(empty).count() == 0
 
 
+def test_a_passage_at_the_start_of_its_source_is_found_whole():
+    other = np.arange(300, dtype=np.uint64)
+    own = np.concatenate([np.arange(1000, 1009, dtype=np.uint64), other[:100]])
+    assert passages.aligned_passages(own, other, [-10, -9], 46, 0.8) == [(9, 109, 0)]
+
+
 def test_passages_are_found_though_their_lines_stand_alone_earlier(spark):
     rng, rows = random.Random(5), []
     for k in range(100):

@@ -142,6 +142,7 @@ def aligned_passages(own: np.ndarray, other: np.ndarray, shifts: list[int], widt
         if high - low < width or b <= a:
             continue
         near = np.abs(shift[low:high] - s) <= slack
+        there = np.where(near, place[low:high], np.arange(low, high) + s)
         near[a - low : b - low] |= own[a:b] == other[a + s : b + s]
         total = np.concatenate([[0], np.cumsum(near)])
         starts = np.flatnonzero(total[width:] - total[:-width] >= need)
@@ -152,7 +153,7 @@ def aligned_passages(own: np.ndarray, other: np.ndarray, shifts: list[int], widt
         covered[starts + width] -= 1
         inside[low : high + 1] += covered
         here = source[low:high]
-        source[low:high] = np.where((np.cumsum(covered)[:-1] > 0) & near & (here < 0), np.arange(low, high) + s, here)
+        source[low:high] = np.where((np.cumsum(covered)[:-1] > 0) & near & (here < 0), there, here)
     matched = (np.cumsum(inside)[:-1] > 0) & (source >= 0)
     hits = np.flatnonzero(matched)
     if not len(hits):
