@@ -1,10 +1,12 @@
 """Chat formatting, lexical search and collocations held against plain versions, on small made-up tables."""
 
+import glob
 import math
 import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from waybill.llm import chat, collocations, lexical_search
@@ -65,6 +67,17 @@ def test_no_conversations(conversations):
     assert chat.read_conversations(chat.packed_conversations(conversations.limit(0), RANKS), RANKS).count() == 0
 
 
+def test_written_sequences_lie_in_files_of_few_rows(spark, scratch):
+    # Made-up chat turns, each conversation too long to share a sequence.
+    rows = [(k, 0, "user", f"question {k}") for k in range(150)]
+    conversations = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").coalesce(1)
+    folder = f"{scratch}/sequences"
+    chat.write_sequences(chat.packed_conversations(conversations, RANKS, max_tokens=1).coalesce(1), folder)
+    sizes = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(f"{folder}/*.parquet")]
+    assert sum(sizes) == 150 and max(sizes) <= chat.SEQUENCES_PER_FILE
+    assert chat.read_conversations(spark.read.parquet(folder), RANKS).count() == 150
+
+
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(4)

@@ -25,6 +25,8 @@ START, END = "<|im_start|>", "<|im_end|>"
 # Turns are ranged by as many of their first hashes; the rest only sorts them within a task.
 RANGED_TURNS = 16
 PIECE = 64
+# Spark reads up to 4,096 rows of one Parquet file at once, and a sequence may hold 32,768 tokens.
+SEQUENCES_PER_FILE = 64
 SEQUENCE = """tokens array<int>, positions array<int>,
     turns array<struct<start: int, text_start: int, text_end: int, end: int, parent: int, trained: boolean, attends: array<struct<start: int, end: int>>>>,
     conversations array<struct<conv_id: {kind}, last_turn: int>>"""
@@ -133,6 +135,11 @@ def packed_conversations(conversations: DataFrame, ranks: dict[bytes, int], max_
     return whole.select("conv_id", "turns").mapInArrow(run, schema)
 
 
+def write_sequences(sequences: DataFrame, folder: str) -> None:
+    """Write training sequences as Parquet files of few rows each, so that reading them takes little memory."""
+    sequences.write.option("maxRecordsPerFile", SEQUENCES_PER_FILE).parquet(folder)
+
+
 def read_conversations(sequences: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Each conversation read back from its training sequence.
 
