@@ -54,7 +54,7 @@ def test_no_payload_is_shuffled_to_drop_copies(spark, data_root, name):
     assert exchanges and not [x for x in exchanges if re.search(r"\b(key|value|_wb_text)#", x)]
 
 
-@pytest.mark.parametrize("name", ["item_child_rows"])
+@pytest.mark.parametrize("name", ["item_child_rows", "unlisted_field_values"])
 def test_each_payload_is_decoded_once(spark, data_root, name):
     plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))).split("== Initial Plan ==")[0]
     assert plan.count("ArrowEvalPython") == 1
