@@ -94,6 +94,23 @@ def test_near_copies_among_many_texts_on_one_template(spark):
     assert [k for k in range(200) if found[k] != found[1000 + k]] == []
 
 
+def test_every_link_of_a_large_group_counts_once(spark, monkeypatch):
+    """Texts that each differ from a common one by a word; also where a group is compared in several tiles."""
+    rng = random.Random(5)
+    base = _prose(rng, 150).split()
+    rows = [(k, " ".join([*base[: 2 * k], f"own{k}", *base[2 * k + 1 :]])) for k in range(60)]
+    rows += [(100 + k, rows[k][1]) for k in range(5)] + rows[:3]
+    sets = {k: {tuple(t.split()[n : n + 5]) for n in range(146)} for k, t in rows}
+    near = lambda a, b: len(a & b) >= 0.8 * len(a | b)
+    expected = {k: sum(near(own, other) for j, other in sets.items() if j != k) for k, own in sets.items()}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for tile in (2048, 20):
+        monkeypatch.setattr(near_copies, "TILE_TEXTS", tile)
+        found = near_copies.near_copy_classes(docs).collect()
+        assert {r.doc_id: r.n_links for r in found} == expected
+        assert {(r.class_id, r.class_size) for r in found} == {(0, 65)}
+
+
 def test_repeated_passages_are_cut(docs, empty, texts):
     found = passages.repeated_passages(docs)
     spans = {(r.doc_id, r.source_id) for r in found.collect()}

@@ -1,14 +1,13 @@
 """Near copies of documents: an n-gram Jaccard self-join through a MinHash LSH forest.
 
-Texts are sets of five-word shingles. A text's MinHash signature is read in
-several fixed orders, one per tree; the texts under a node of a tree's prefix
-trie share a signature prefix. Matching starts at long prefixes and shortens
-them until a pair at the threshold is found with the target recall. Within a
-node every text is first compared with the node's first and last text, which
-links most of a group. Where a node then still holds several classes, all its
-texts of different classes are compared by signature, and those that may reach
-the threshold become candidates too. Candidates are verified by their exact
-Jaccard similarity, and linked texts form classes.
+Texts are sets of five-word shingles. A text's MinHash signature is cut into
+prefixes, one per tree; the texts under a node of a tree's prefix
+trie share a signature prefix. Prefixes are shortened until a pair at the
+threshold is found with the target recall. All texts under a node are compared
+by signature, and those that may reach the threshold by exact Jaccard
+similarity. A pair counts in the first tree where it shares a node. Links are
+counted and joined to classes where they are found, so a large group gives one
+row per text and not one per pair.
 """
 
 from __future__ import annotations
@@ -22,34 +21,30 @@ from waybill.llm.words import mix, shingles, slices, split_words
 from waybill.session import shared_folder
 
 HASHES = 64
+# A node with more texts or bytes is compared in tiles of this size.
+TILE_TEXTS = 2048
+TILE_BYTES = 1 << 24
 
 
-def prefix_lengths(threshold: float, trees: int, recall: float, longest: int = 8) -> list[int]:
-    """Prefix lengths to match, longest first, shortened until a pair at the threshold is found with ``recall``."""
-    out = []
-    for length in range(longest, 0, -3):
-        out.append(length)
-        if 1 - (1 - threshold**length) ** trees >= recall:
-            break
-    return out
+def prefix_length(threshold: float, trees: int, recall: float, longest: int = 8) -> int:
+    """The longest prefix whose nodes hold a pair at the threshold together with ``recall``."""
+    return next((n for n in range(longest, 1, -1) if 1 - (1 - threshold**n) ** trees >= recall), 1)
 
 
-def _node_keys(hashes: np.ndarray, first: np.ndarray, lengths: list[int], trees: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the trie nodes above each text, and a byte of each of its smallest hashes; every text has a shingle."""
+def _node_keys(hashes: np.ndarray, first: np.ndarray, length: int, trees: int) -> tuple[np.ndarray, np.ndarray]:
+    """Key of each tree's node above each text, and a byte of each of its smallest hashes; every text has a shingle."""
     least = np.stack([np.minimum.reduceat(mix(hashes + np.uint64((k + 1) * 0x632BE59BD9B4E019 % (1 << 64))), first) for k in range(HASHES)])
-    rng = np.random.default_rng(11)
     keys = []
     for tree in range(trees):
-        order = rng.permutation(HASHES)
-        for length in lengths:
-            key = np.full(least.shape[1], tree * 100 + length, np.uint64)
-            for k in order[:length]:
-                key = mix(key * np.uint64(31) + least[k])
-            keys.append(key)
+        key = np.full(least.shape[1], tree * 100 + length, np.uint64)
+        # Trees share no hash as long as there are enough, so that one misses a pair independently of the others.
+        for k in range(tree * length, (tree + 1) * length):
+            key = mix(key * np.uint64(31) + least[k % HASHES])
+        keys.append(key)
     return np.stack(keys, axis=1), least.T.astype(np.uint8)
 
 
-def _sketches(docs: DataFrame, size: int, lengths: list[int], trees: int) -> DataFrame:
+def _sketches(docs: DataFrame, size: int, length: int, trees: int) -> DataFrame:
     """Per row of ``docs``: a 128-bit hash of its word sequence, its trie nodes and its signature; nulls if it has no word."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -60,12 +55,12 @@ def _sketches(docs: DataFrame, size: int, lengths: list[int], trees: int) -> Dat
             first = words.first[filled]
             place = np.arange(len(words.hashes)) - np.repeat(first, np.diff(words.first)[filled])
             same = np.zeros((2, batch.num_rows), np.uint64)
-            cells, short = np.zeros((0, trees * len(lengths)), np.uint64), np.zeros((0, HASHES), np.uint8)
+            cells, short = np.zeros((0, trees), np.uint64), np.zeros((0, HASHES), np.uint8)
             if len(filled):
                 for k in (0, 1):
                     same[k, filled] = np.add.reduceat(mix(mix(words.hashes + np.uint64(k)) + place.astype(np.uint64)), first)
                 hashes, at = shingles(words, size)
-                cells, short = _node_keys(hashes, at[filled], lengths, trees)
+                cells, short = _node_keys(hashes, at[filled], length, trees)
             empty = np.ones(batch.num_rows, bool)
             empty[filled] = False
             filled_before = np.concatenate([[0], np.cumsum(~empty)])
@@ -77,35 +72,19 @@ def _sketches(docs: DataFrame, size: int, lengths: list[int], trees: int) -> Dat
                 "same_b": pa.array(same[1].view(np.int64), mask=empty),
                 "nodes": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(cells.reshape(-1).view(np.int64))),
                 "signature": pa.array(signature, pa.binary()),
+                "bytes": pa.array(np.diff(words.offsets)),
             })
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, same_a long, same_b long, nodes array<long>, signature binary")
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, same_a long, same_b long, nodes array<long>, signature binary, bytes long")
 
 
-def jaccard(left: pa.Array, right: pa.Array, size: int) -> np.ndarray:
-    """Jaccard similarity of the shingle sets of two text columns, row by row; 0 if either text has no word."""
-    sets = []
-    for column in (left, right):
-        hashes, first = shingles(split_words(column), size)
-        row = np.repeat(np.arange(len(column)), np.diff(first))
-        own, at = np.unique(mix(hashes + row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
-        sets.append((own, row[at], np.bincount(row[at], minlength=len(column))))
-    (a, row, n), (b, _, m) = sets
-    both = np.bincount(row[np.isin(a, b, assume_unique=True)], minlength=len(left))
-    return both / np.maximum(n + m - both, 1)
-
-
-def verified_links(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
-    """Pairs ``(a, b)`` whose texts (``doc_id``, ``text``) reach the threshold, with their similarity."""
-    kind = pairs.schema["a"].dataType.simpleString()
-
-    def run(batches):
-        for batch in slices(batches, "text_a", "text_b"):
-            similar = jaccard(batch.column("text_a"), batch.column("text_b"), size)
-            yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "similarity": pa.array(similar)}).filter(pa.array(similar >= threshold))
-
-    side = lambda c: texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, f"a {kind}, b {kind}, similarity double")
+def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the distinct shingles of each text, text by text, and how many each has; every text has a word."""
+    hashes, first = shingles(split_words(texts), size)
+    row = np.repeat(np.arange(len(texts)), np.diff(first))
+    _, number = np.unique(hashes, return_inverse=True)
+    own = np.unique(row * (len(hashes) + 1) + number)
+    return own % (len(hashes) + 1), np.bincount(own // (len(hashes) + 1), minlength=len(texts))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -126,74 +105,131 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _pairs_between_classes(under: DataFrame, classes: DataFrame, threshold: float, nearest: bool) -> DataFrame:
-    """Pairs ``(a, b)`` of texts that share a node of ``under(key, node, signature)``, are in different classes and may reach the threshold.
+def _tiles(texts: DataFrame) -> DataFrame:
+    """The texts under each node that holds several, in tiles ``(key, low, high)``: pairs of blocks of the node's texts.
+
+    Where nodes of several trees hold the same texts, only the first tree's is kept.
+    """
+    under = texts.select("node", "same_a", "bytes", F.posexplode("nodes").alias("tree", "key"))
+    nodes = under.groupBy("key").agg(
+        F.min("tree").alias("tree"), F.count("*").alias("n"), F.sum("bytes").alias("bytes"), F.min("node").alias("least"),
+        F.max("node").alias("most"), F.bit_xor(F.xxhash64("node", "same_a")).alias("members"),
+    ).where("least < most")
+    blocks = F.ceil(F.greatest(F.col("n") / TILE_TEXTS, F.col("bytes") / TILE_BYTES)).cast("int")
+    nodes = nodes.groupBy("n", "bytes", "least", "most", "members").agg(F.min_by("key", "tree").alias("key")).select("key", blocks.alias("blocks"))
+    placed = under.join(nodes, "key").select("key", "node", "same_a", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    tiles = placed.select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "same_a")
+    return tiles.join(texts.select("node", "same_a", "copies", "nodes", "signature"), ["node", "same_a"]).drop("same_a")
+
+
+def _new_pairs(table: pa.Table):
+    """A function that keeps those pairs of the tile's rows that no other tile holds and no earlier tree."""
+    keys = table["nodes"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    tree = int(np.flatnonzero(keys[0] == table["key"][0].as_py())[0])
+    node = table["node"].combine_chunks().dictionary_encode().indices.to_numpy()
+    block, within = table["block"].to_numpy(), table["low"][0] == table["high"][0]
+
+    def kept(a, b):
+        new = node[a] != node[b]
+        if not within:
+            new &= block[a] != block[b]
+        a, b = a[new], b[new]
+        for earlier in keys.T[:tree]:
+            new = earlier[a] != earlier[b]
+            a, b = a[new], b[new]
+        return a, b
+
+    return kept
+
+
+def _candidates(tiles: DataFrame, threshold: float) -> DataFrame:
+    """The rows of ``tiles`` with a partner in their tile that may reach the threshold.
 
-    With ``nearest``, each text of a node gets only its most similar partner.
     A pair is left out if its signatures agree in so few places that a pair at
     the threshold falls below it once in about 100,000 cases.
     """
-    kind = under.schema["node"].dataType.simpleString()
-    least = int(HASHES * threshold - 4.5 * np.sqrt(HASHES * threshold * (1 - threshold)))
+    least = max(1, int(HASHES * threshold - 4.5 * np.sqrt(HASHES * threshold * (1 - threshold))))
 
     def run(table):
-        node = table["node"].combine_chunks()
-        label = table["class_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+        kept, n = _new_pairs(table), len(table)
         cells = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, HASHES).T.copy()
-        found, step = [], max(1, (1 << 22) // len(node))
-        for start in range(0, len(node), step):
-            own = slice(start, start + step)
-            agree = np.zeros((len(label[own]), len(node)), np.uint8)
+        found, step = np.zeros(n, bool), max(1, (1 << 20) // n)
+        for start in range(0, n, step):
+            agree = np.zeros((len(cells[0][start : start + step]), n), np.uint8)
             for row in cells:
-                agree += row[own, None] == row
-            agree[label[own, None] == label] = 0
-            if nearest:
-                best = agree.argmax(axis=1)
-                a = np.flatnonzero(agree[np.arange(len(best)), best] >= max(least, 1))
-                b = best[a]
-            else:
-                a, b = np.nonzero(agree >= max(least, 1))
-                a, b = a[a + start < b], b[a + start < b]
-            found.append((a + start, b))
-        a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-        return pa.table({"a": node.take(pa.array(a)), "b": node.take(pa.array(b))})
-
-    members = under.join(classes, "node", "left").select("key", "node", "signature", F.coalesce("class_id", "node").alias("class_id"))
-    mixed = members.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high").select("key")
-    pairs = members.join(mixed, "key").groupBy("key").applyInArrow(run, f"a {kind}, b {kind}")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def near_copy_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8, trees: int = 16, recall: float = 0.995) -> DataFrame:
-    """``doc_id``, ``class_id`` (smallest id of its class) and ``class_size`` for every id and text of ``docs``.
-
-    ``class_size`` counts the documents of the class. Documents without a word
-    are alone in theirs. A row without an id is in no class, of size 0.
+                agree += row[start : start + step, None] == row
+            a, b = np.nonzero(agree >= least)
+            for side in kept(a + start, b):
+                found[side] = True
+        return table.filter(pa.array(found)).drop_columns("signature")
+
+    tiles = tiles.select("key", "low", "high", "block", "node", "copies", "nodes", "signature")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in tiles.drop("signature").schema)
+    return tiles.groupBy("key", "low", "high").applyInArrow(run, schema)
+
+
+def _links(candidates: DataFrame, docs: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Per tile and text with a link there: ``a``, a text ``b`` of the same class, and the number of documents it is linked to."""
+    kind = candidates.schema["node"].dataType.simpleString()
+
+    def run(table):
+        # Repeated rows of a document bring its text again.
+        whole = table.append_column("row", pa.array(np.arange(len(table))))
+        table = table.take(whole.group_by(["node", "text"]).aggregate([("row", "min")])["row_min"])
+        kept, node, copies = _new_pairs(table), table["node"].combine_chunks(), table["copies"].to_numpy()
+        cells, count = _shingle_sets(table["text"].combine_chunks(), size)
+        first = np.cumsum(count) - count
+        label, links = np.arange(len(table)), np.zeros(len(table), np.int64)
+        marked = np.zeros(int(cells.max()) + 1, bool)
+        for k in range(len(table)):
+            own = cells[first[k] : first[k] + count[k]]
+            marked[own] = True
+            both = np.add.reduceat(marked[cells], first, dtype=np.int64)
+            marked[own] = False
+            near = np.flatnonzero(both >= threshold * (count + count[k] - both))
+            _, near = kept(np.full(len(near), k), near)
+            if len(near):
+                links[k] = copies[near].sum()
+                joined = np.append(label[near], label[k])
+                if joined.min() < joined.max():
+                    label[np.isin(label, joined)] = joined.min()
+        linked = pa.array(np.flatnonzero(links))
+        return pa.table({"a": node.take(linked), "b": node.take(pa.array(label)).take(linked), "links": pa.array(links).take(linked)})
+
+    texts = docs.select(F.col("doc_id").alias("node"), "text").where("text is not null")
+    return candidates.join(texts, "node").groupBy("key", "low", "high").applyInArrow(run, f"a {kind}, b {kind}, links long")
+
+
+def near_copy_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8, trees: int = 16, recall: float = 0.9999) -> DataFrame:
+    """``doc_id``, ``class_id`` (smallest id of its class), ``class_size`` and ``n_links`` for every id and text of ``docs``.
+
+    ``class_size`` counts the documents of the class, ``n_links`` the other
+    documents whose text reaches the threshold with this one's. Documents
+    without a word are alone in their class. A row without an id is in no
+    class, of size 0.
     """
     shared_folder(docs.sparkSession)
-    lengths = prefix_lengths(threshold, trees, recall)
-    sketches = _sketches(docs, size, lengths, trees).checkpoint()
+    sketches = _sketches(docs, size, prefix_length(threshold, trees, recall), trees).checkpoint()
     worded = sketches.where(F.col("doc_id").isNotNull() & F.col("same_a").isNotNull())
-    texts = worded.groupBy("same_a", "same_b").agg(F.min("doc_id").alias("node"), F.countDistinct("doc_id").alias("copies"), F.first("nodes").alias("nodes"), F.first("signature").alias("signature")).checkpoint()
-    under = texts.select("node", F.explode("nodes").alias("key"))
-    ends = under.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    pairs = under.join(ends, "key").select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = verified_links(pairs, docs.select("doc_id", "text"), size, threshold).select("a", "b").distinct().checkpoint()
-    # A tree's shortest prefix comes last and covers its longer ones. Nodes of two texts are settled: both are ends.
-    widest = texts.select("node", "signature", F.explode(F.filter("nodes", lambda _, k: (k + 1) % len(lengths) == 0)).alias("key"))
-    crowded = widest.groupBy("key").agg(F.count("*").alias("n")).where("n > 2").select("key")
-    widest = widest.join(crowded, "key").checkpoint()
-    for nearest in (True, False):
-        pairs = _pairs_between_classes(widest, components(links), threshold, nearest).checkpoint()
-        links = links.union(verified_links(pairs, docs.select("doc_id", "text"), size, threshold).select("a", "b")).distinct().checkpoint()
-    classes = texts.select("same_a", "same_b", "node", "copies").join(components(links), "node", "left").withColumn("class_id", F.coalesce("class_id", "node"))
-    classes = classes.join(classes.groupBy("class_id").agg(F.sum("copies").alias("class_size")), "class_id").select("same_a", "same_b", "class_id", "class_size")
+    texts = worded.groupBy("same_a", "same_b").agg(
+        F.min("doc_id").alias("node"), F.countDistinct("doc_id").alias("copies"), F.first("bytes").alias("bytes"),
+        F.first("nodes").alias("nodes"), F.first("signature").alias("signature"),
+    ).checkpoint()
+    links = _links(_candidates(_tiles(texts), threshold), docs, size, threshold).checkpoint()
+    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    classes = texts.select("same_a", "same_b", "node", "copies").join(components(links.where("a != b")), "node", "left").join(counts, "node", "left")
+    classes = classes.withColumns({"class_id": F.coalesce("class_id", "node"), "n_links": F.coalesce("links", F.lit(0)) + F.col("copies") - 1})
+    classes = classes.join(classes.groupBy("class_id").agg(F.sum("copies").alias("class_size")), "class_id").select("same_a", "same_b", "class_id", "class_size", "n_links")
     found = sketches.select("doc_id", "same_a", "same_b").dropDuplicates().join(classes, ["same_a", "same_b"], "left")
     known = F.col("doc_id").isNotNull()
-    return found.select("doc_id", F.when(known, F.coalesce("class_id", "doc_id")).alias("class_id"), F.when(known, F.coalesce("class_size", F.lit(1))).otherwise(0).alias("class_size"))
+    return found.select(
+        "doc_id",
+        F.when(known, F.coalesce("class_id", "doc_id")).alias("class_id"),
+        F.when(known, F.coalesce("class_size", F.lit(1))).otherwise(0).alias("class_size"),
+        F.when(known, F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links"),
+    )
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Class of every document and the size of the class."""
+    """Class of every document, the size of the class and the document's links."""
     return near_copy_classes(spark.read.parquet(f"{sf_dir}/documents.parquet"))
