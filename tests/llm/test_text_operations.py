@@ -75,6 +75,18 @@ def test_repeats_match_brute_force(docs, empty, texts):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_text_around_anchors_travels_compressed():
+    n, reach = 100_000, 30
+    place = np.arange(n) << 16 | 3 << 8 | 9
+    columns = [np.arange(n) * 0x9E3779B97F4A7C1 % (1 << 62), np.arange(n) // 100, place]
+    # Made up for this test.
+    text = np.frombuffer(b"a line of words that stands in many texts, " * n, np.uint8)[: n * 36]
+    packed = repeats._packed([(*columns, text)], reach)
+    assert packed.nbytes < (24 * n + len(text)) / 2
+    found, data, opens = repeats._unpacked(pa.Table.from_batches([packed]), reach)
+    assert {(*row, data[o : o + 36].tobytes()) for *row, o in zip(*found.tolist(), opens)} == {(*row, text[k * 36 : k * 36 + 36].tobytes()) for k, row in enumerate(zip(*(c.tolist() for c in columns)))}
+
+
 def test_near_copies(docs, empty):
     got = {r.doc_id: (r.class_id, r.class_size) for r in near_copies.near_copy_classes(docs).collect()}
     assert [got[k] for k in (11, 12, 13)] == [(11, 3)] * 3

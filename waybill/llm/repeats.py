@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.words import mix, slices, text_bytes, whole_groups
+from waybill.session import freed_shuffles
 
 KEY = 20
 BITMAP_BITS = 27
 BLOCK_ANCHORS = 1 << 21
+BLOCK_CONTEXTS = 1 << 20
+BUCKETS = 1 << 10
 CHUNK_ROWS = 1 << 17
 
 
@@ -110,7 +113,8 @@ def _shared_anchors(docs: DataFrame, length: int) -> np.ndarray:
             yield pa.record_batch({"cell": pa.array(cell[opens]), "bits": pa.array((np.bitwise_or.reduceat(bits, opens) if len(opens) else bits).astype(np.int64))})
 
     found = docs.select("text").mapInArrow(run, "bucket int, hashes binary").repartition("bucket").sortWithinPartitions("bucket")
-    cells = found.mapInArrow(shared, "cell int, bits long").toArrow()
+    with freed_shuffles(docs.sparkSession):
+        cells = found.mapInArrow(shared, "cell int, bits long").toArrow()
     bitmap = np.zeros(1 << (BITMAP_BITS - 5), np.uint32)
     bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy().astype(np.uint32)
     return bitmap
@@ -152,11 +156,57 @@ def repeated_starts(key: np.ndarray, doc: np.ndarray, left: np.ndarray, right: n
     return out
 
 
+def _gathered(data: np.ndarray, opens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bytes of the given pieces of ``data``, one after the other."""
+    stops = np.cumsum(sizes)
+    return data[np.repeat(opens - stops + sizes, sizes) + np.arange(stops[-1] if len(stops) else 0)]
+
+
+def _text_sizes(place: np.ndarray, reach: int) -> np.ndarray:
+    """Bytes of text kept around each anchor."""
+    return (place & 255) - (place >> 8 & 255) + reach
+
+
+def _packed(parts: list, reach: int) -> pa.RecordBatch:
+    """Anchors with their documents, places and texts, compressed by bucket of the anchor.
+
+    Numbers are stored byte by byte, all first bytes first: most are then runs of one value.
+    """
+    *columns, text = (np.concatenate(x) for x in zip(*parts, strict=True))
+    columns = np.stack(columns)
+    sizes = _text_sizes(columns[2], reach)
+    opens = np.cumsum(sizes) - sizes
+    bucket = columns[0] & (BUCKETS - 1)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    rows = np.split(order, cuts[1:])
+    raw = [columns[:, r].reshape(-1, 1).view(np.uint8).T.tobytes() + _gathered(text, opens[r], sizes[r]).tobytes() for r in rows]
+    return pa.record_batch({
+        "bucket": pa.array(bucket[order[cuts]].astype(np.int32)),
+        "anchors": pa.array([len(r) for r in rows], pa.int32()),
+        "size": pa.array([len(x) for x in raw], pa.int64()),
+        "cells": pa.array([pa.compress(x, "zstd", asbytes=True) for x in raw], pa.binary()),
+    })
+
+
+def _unpacked(table: pa.Table, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, document and place of every packed row, all their text, and where the text of each begins."""
+    columns, texts = [], []
+    for n, size, cells in zip(*(table[c].to_pylist() for c in ("anchors", "size", "cells")), strict=True):
+        raw = np.frombuffer(pa.decompress(cells, size, "zstd"), np.uint8)
+        columns.append(np.ascontiguousarray(raw[: 24 * n].reshape(8, -1).T).view(np.int64).reshape(3, n))
+        texts.append(raw[24 * n :])
+    columns = np.concatenate(columns, axis=1)
+    sizes = _text_sizes(columns[2], reach)
+    return columns, np.concatenate(texts), np.cumsum(sizes) - sizes
+
+
 def _repeats(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of byte spans covered by strings that a smaller document holds."""
     bitmap, reach = _shared_anchors(docs, length), length - KEY
 
     def contexts(batches):
+        parts, held = [], 0
         for batch in slices(batches, "text"):
             data, offsets, at, hashes, first, last = _anchors(batch.column("text"), length)
             slot = hashes >> np.uint64(64 - BITMAP_BITS)
@@ -166,24 +216,20 @@ def _repeats(docs: DataFrame, length: int) -> DataFrame:
             # The key itself is left out: equal anchors stand for equal keys.
             pieces = np.stack([at - first, last + length - at - KEY], axis=1).reshape(-1)
             opens = np.stack([first, at + KEY], axis=1).reshape(-1)
-            stops = np.cumsum(pieces)
-            text = data[np.repeat(opens - stops + pieces, pieces) + np.arange(stops[-1] if len(stops) else 0)]
-            ends = stops[1::2]
-            yield pa.record_batch({
-                "anchor": pa.array(hashes.view(np.int64)),
-                "doc_id": batch.column("doc_id").take(pa.array(row)),
-                # Place of the anchor, and the smallest and largest distance before it, in one number.
-                "place": pa.array((at - offsets[row]) << 16 | (at - last) << 8 | (at - first)),
-                "text": pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(text)]),
-            })
+            # Place of the anchor, and the smallest and largest distance before it, in one number.
+            place = (at - offsets[row]) << 16 | (at - last) << 8 | (at - first)
+            parts.append((hashes.view(np.int64), batch.column("doc_id").to_numpy()[row], place, _gathered(data, opens, pieces)))
+            held += len(at)
+            if held >= BLOCK_CONTEXTS:
+                yield _packed(parts, reach)
+                parts, held = [], 0
+        if held:
+            yield _packed(parts, reach)
 
-    def spans(table):
-        key, doc, place = (table[c].to_numpy() for c in ("anchor", "doc_id", "place"))
+    def spans(key, doc, place, data, opens):
         place, first, last = place >> 16, place >> 8 & 255, place & 255
-        cells = table["text"].combine_chunks()
-        data, offsets = text_bytes(cells.chunk(0) if isinstance(cells, pa.ChunkedArray) else cells)
         # Bytes outside the row's strings are never compared; any value does.
-        middle = offsets[:-1] + last
+        middle = opens + last
         step = np.arange(reach)
         left = data[np.clip(middle[:, None] - 1 - step, 0, len(data) - 1)]
         right = data[np.clip(middle[:, None] + step, 0, len(data) - 1)]
@@ -196,11 +242,19 @@ def _repeats(docs: DataFrame, length: int) -> DataFrame:
         return pa.record_batch({"doc_id": pa.array(doc[row]), "start": pa.array(place[row] - far + 1), "end": pa.array(place[row] - near + length)})
 
     def run(batches):
-        for table in whole_groups(batches, "anchor", CHUNK_ROWS):
-            yield spans(table)
-
-    near = docs.mapInArrow(contexts, "anchor long, doc_id long, place long, text binary")
-    return near.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "doc_id long, start long, end long")
+        for table in whole_groups(batches, "bucket", 128):
+            columns, data, opens = _unpacked(table, reach)
+            order = np.argsort(columns[0])
+            key, start = columns[0][order], 0
+            while start < len(key):
+                # Rows of one anchor stay together.
+                stop = int(np.searchsorted(key, key[min(start + CHUNK_ROWS, len(key)) - 1], "right"))
+                rows = order[start:stop]
+                yield spans(*columns[:, rows], data, opens[rows])
+                start = stop
+
+    near = docs.mapInArrow(contexts, "bucket int, anchors int, size long, cells binary")
+    return near.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "doc_id long, start long, end long")
 
 
 def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
