@@ -75,6 +75,20 @@ def test_repeats_match_brute_force(docs, empty, texts):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_few_anchors_pass_for_shared_by_chance(spark):
+    rng = random.Random(4)
+    rows = list(enumerate([_prose(rng, 2000) for _ in range(4)] * 2))
+    bitmap = repeats._shared_anchors(spark.createDataFrame(rows, "doc_id long, text string"), 50)
+    slots = np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
+    # Other anchors fall on a taken slot least often if slots are taken evenly.
+    counts = np.bincount(slots * 8 // (8 * bitmap.nbytes), minlength=8)
+    assert len(slots) > 1000 and counts.min() > len(slots) / 12
+
+
+def test_bitmap_of_anchors_grows_with_the_texts():
+    assert [repeats._bitmap_bits(n) for n in (0, 10**9, 5 * 10**9, 10**12)] == [27, 27, 30, 30]
+
+
 def test_text_around_anchors_travels_compressed():
     n, reach = 100_000, 30
     place = np.arange(n) << 16 | 3 << 8 | 9

@@ -20,7 +20,10 @@ from waybill.llm.words import mix, slices, text_bytes, whole_groups
 from waybill.session import freed_shuffles
 
 KEY = 20
-BITMAP_BITS = 27
+HASH_BITS = 44
+HASH_BUCKETS = HASH_BITS - 32
+LEAST_BITMAP = 27
+MOST_BITMAP = 30
 BLOCK_ANCHORS = 1 << 21
 BLOCK_CONTEXTS = 1 << 20
 BUCKETS = 1 << 10
@@ -67,12 +70,27 @@ def _anchors(column: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     return data, offsets, at[cut], hashes[at[cut]], start[cut], start[last]
 
 
+def _bitmap_bits(size: int) -> int:
+    """Slots of the bitmap for so many bytes of text, as a power of two: one for 4 to 8 bytes, up to 128 MB of slots."""
+    return min(max(size.bit_length() - 3, LEAST_BITMAP), MOST_BITMAP)
+
+
+def _spread(hashes: np.ndarray) -> np.ndarray:
+    """Hashes of anchors, spread evenly.
+
+    An anchor has the smallest hash around it. Used as they are, its first
+    bits would fill a small part of the bitmap and leave the rest empty.
+    """
+    return mix(hashes) >> np.uint64(64 - HASH_BITS)
+
+
 def _shared_anchors(docs: DataFrame, length: int) -> np.ndarray:
-    """Bitmap of fixed size with the hashes of all anchors that occur in two documents.
+    """Bitmap with the hashes of all anchors that occur in two documents; its size follows that of the texts.
 
-    Only 48 bits of each hash are shuffled, packed by their first 16. A
+    Only HASH_BITS of each hash are shuffled, packed by the first of them. A
     chance match, or an anchor twice in repeated rows, only costs work later.
     """
+    bits = _bitmap_bits(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
     def packed(parts):
         hashes = np.sort(np.concatenate(parts))
@@ -88,7 +106,7 @@ def _shared_anchors(docs: DataFrame, length: int) -> np.ndarray:
             _, offsets, at, hashes, _, _ = _anchors(batch.column("text"), length)
             # The low bits number the documents; one with an anchor is so long that a slice holds under 2**16 of them.
             row = np.searchsorted(offsets, at, "right")
-            own = np.sort(hashes >> np.uint64(16) << np.uint64(16) | np.cumsum(np.diff(row, prepend=row[:1]) != 0).astype(np.uint64))
+            own = np.sort(_spread(hashes) << np.uint64(16) | np.cumsum(np.diff(row, prepend=row[:1]) != 0).astype(np.uint64))
             hashes = own >> np.uint64(16)
             start = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]) != 0)
             ends = np.append(start[1:], len(hashes))[: len(start)] - 1
@@ -106,18 +124,29 @@ def _shared_anchors(docs: DataFrame, length: int) -> np.ndarray:
             data, offsets = text_bytes(table["hashes"].combine_chunks())
             hashes = np.repeat(table["bucket"].to_numpy().astype(np.uint64) << np.uint64(32), np.diff(offsets) // 4) | np.frombuffer(data.tobytes(), np.uint32)
             hashes.sort()
-            slot = np.unique(hashes[1:][hashes[1:] == hashes[:-1]] >> np.uint64(48 - BITMAP_BITS))
-            cell = (slot >> np.uint64(5)).astype(np.int32)
-            opens = np.flatnonzero(np.diff(cell, prepend=-1))
-            bits = np.uint64(1) << (slot & np.uint64(31))
-            yield pa.record_batch({"cell": pa.array(cell[opens]), "bits": pa.array((np.bitwise_or.reduceat(bits, opens) if len(opens) else bits).astype(np.int64))})
+            slot = np.unique(hashes[1:][hashes[1:] == hashes[:-1]] >> np.uint64(HASH_BITS - bits))
+            if not len(slot):
+                continue
+            part = slot >> np.uint64(bits - HASH_BUCKETS)
+            cuts = np.flatnonzero(np.diff(part, prepend=~part[:1]) != 0)
+            for bucket, own in zip(part[cuts].tolist(), np.split(slot, cuts[1:]), strict=True):
+                filled = np.zeros(1 << (bits - HASH_BUCKETS), bool)
+                filled[own & np.uint64(len(filled) - 1)] = True
+                yield pa.record_batch({"bucket": pa.array([bucket], pa.int32()), "filled": pa.array([np.packbits(filled, bitorder="little").tobytes()])})
 
     found = docs.select("text").mapInArrow(run, "bucket int, hashes binary").repartition("bucket").sortWithinPartitions("bucket")
     with freed_shuffles(docs.sparkSession):
-        cells = found.mapInArrow(shared, "cell int, bits long").toArrow()
-    bitmap = np.zeros(1 << (BITMAP_BITS - 5), np.uint32)
-    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy().astype(np.uint32)
-    return bitmap
+        parts = found.mapInArrow(shared, "bucket int, filled binary").toArrow()
+    bitmap = np.zeros((1 << HASH_BUCKETS, 1 << (bits - HASH_BUCKETS - 3)), np.uint8)
+    for bucket, filled in zip(parts["bucket"].to_pylist(), parts["filled"], strict=True):
+        bitmap[bucket] = np.frombuffer(filled.as_buffer(), np.uint8)
+    return bitmap.reshape(-1)
+
+
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Places of those anchors whose hash the bitmap holds."""
+    slot = _spread(hashes) >> np.uint64(HASH_BITS + 1 - (8 * len(bitmap)).bit_length())
+    return np.flatnonzero(bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
 
 
 def repeated_starts(key: np.ndarray, doc: np.ndarray, left: np.ndarray, right: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -209,8 +238,7 @@ def _repeats(docs: DataFrame, length: int) -> DataFrame:
         parts, held = [], 0
         for batch in slices(batches, "text"):
             data, offsets, at, hashes, first, last = _anchors(batch.column("text"), length)
-            slot = hashes >> np.uint64(64 - BITMAP_BITS)
-            kept = np.flatnonzero(bitmap[slot >> np.uint64(5)] >> (slot & np.uint64(31)).astype(np.uint32) & 1)
+            kept = _marked(bitmap, hashes)
             at, first, last, hashes = at[kept], first[kept], last[kept], hashes[kept]
             row = np.searchsorted(offsets, at, "right") - 1
             # The key itself is left out: equal anchors stand for equal keys.
